@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -20,16 +20,20 @@ def latest_per_key(df: DataFrame, keys: list[str], order_col: str, columns: list
             .select(*keys, *[F.col(f"__row.{c}").alias(c) for c in cols]))
 
 
-def earliest_per_key(df: DataFrame, keys: list[str], order_col: str, tie_cols: list[str] | None = None) -> DataFrame:
-    """Keep, per key, the row with the least ``order_col``, nulls first.
+def earliest_per_key(df: DataFrame, keys: list[str], order_col: str) -> DataFrame:
+    """Keep, per key, the row with the least ``order_col``; a null order value counts as earliest.
 
-    Null order values count as earliest.  Rows tied on the order value are
-    broken by ``tie_cols`` so the result is repeatable.  The filter on the row
-    number lets Spark apply a per-partition group limit before the sort.
+    Computed as the minimum of a struct (null flag, order value, other
+    columns), so ties go repeatably to the least remaining values and the
+    aggregate combines map-side, which keeps hot keys cheap.
     """
-    order = [F.col(order_col).asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in (tie_cols or [])]
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
+    rest = [c for c in df.columns if c not in keys and c != order_col]
+    packed = F.struct(F.col(order_col).isNotNull().alias("__has"), F.col(order_col).alias(order_col),
+                      *[F.col(c) for c in rest])
+    return (df.groupBy(*keys).agg(F.min(packed).alias("__row"))
+            .select(*[F.col(c) for c in df.columns if c in keys],
+                    *[F.col(f"__row.{c}").alias(c) for c in [order_col] + rest])
+            .select(*df.columns))
 
 
 def one_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
