@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pitchside.operators import geo, rating
 from pitchside.operators.dedup import latest_per_key
 from pitchside.session import fresh_dir
-from pitchside.sources.sinks import write_table_and_read
+from pitchside.sources import storage
+from pitchside.sources.sinks import write_parquet, write_table_and_read
 from pitchside.sources.tables import Tables
 
 SITE_COLUMNS = ["gmap_id", "name", "address", "description", "latitude", "longitude", "category",
@@ -183,3 +184,60 @@ FROM sites, (VALUES (5), (10), (20), (30), (50), (100)) ks(k)
 WHERE avg_rating IS NOT NULL
 GROUP BY k
 """
+
+
+class SitesStore:
+    """A stored sites table that later batches of raw listings are merged into by gmap_id.
+
+    Each version folder holds ``latest`` (the latest raw row of every place
+    seen so far, kept or not) and ``sites`` (the cleaned table derived from
+    it).  A merge writes a complete new version and then its commit marker,
+    so inserts, replacements and deletions become visible together; readers
+    only see committed versions.  Because the latest row of each place
+    decides, the result always equals cleaning all listings at once, and
+    merging the same batch again yields the same table.
+    """
+
+    MARKER = "_COMMITTED"
+
+    def __init__(self, spark: SparkSession, root: str, venues: DataFrame, max_miles: float = VENUE_RADIUS_MILES):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.venues = venues
+        self.max_miles = max_miles
+
+    def _versions(self) -> list[str]:
+        dirs = [d for d in storage.list_dirs(self.spark, self.root) if d.rsplit("/", 1)[-1].startswith("v=")]
+        return sorted(d for d in dirs if storage.exists(self.spark, f"{d}/{self.MARKER}"))
+
+    def current(self) -> str | None:
+        versions = self._versions()
+        return versions[-1] if versions else None
+
+    def sites(self) -> DataFrame:
+        cur = self.current()
+        if cur is None:
+            return self.spark.createDataFrame([], clean_sites_schema())
+        return self.spark.read.parquet(f"{cur}/sites")
+
+    def merge(self, batch: DataFrame) -> str:
+        """Merge a batch of raw listings; returns the new committed version folder."""
+        cur = self.current()
+        incoming = batch.select(*RAW_SITE_COLUMNS)
+        combined = incoming if cur is None else self.spark.read.parquet(f"{cur}/latest").unionByName(incoming)
+        latest = latest_per_key(combined, ["gmap_id"], "seq", [c for c in RAW_SITE_COLUMNS if c != "gmap_id"])
+        number = 0 if cur is None else int(cur.rsplit("=", 1)[-1]) + 1
+        target = f"{self.root}/v={number:08d}"
+        write_parquet(latest, f"{target}/latest")
+        stored = self.spark.read.parquet(f"{target}/latest")
+        matched = geo.nearest_venue(stored, self.venues, self.max_miles)
+        write_parquet(matched.withColumn("category", join_categories("category")).select(*SITE_COLUMNS),
+                      f"{target}/sites")
+        storage.touch(self.spark, f"{target}/{self.MARKER}")
+        return target
+
+
+def clean_sites_schema() -> str:
+    return ("gmap_id string, name string, address string, description string, latitude double, longitude double, "
+            "category string, avg_rating double, num_of_reviews bigint, price string, url string, "
+            "nearest_venue string, distance_miles double")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None,
@@ -41,17 +43,44 @@ def write_jsonl(df: DataFrame, path: str, mode: str = "overwrite", explicit_null
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite", single_file: bool = False) -> None:
-    """CSV with a header; text quoted with inner quotes doubled; line breaks kept inside quotes.
+    """CSV with a header; quotes doubled; line breaks kept inside quotes; padding kept.
 
-    Null is an empty unquoted field and empty text an empty quoted field, so
-    both survive a round trip.
+    Null is written as an empty unquoted field and empty text as ``""``, so
+    :func:`pitchside.sources.files.read_csv` reads both back as they were.
     """
     out = df.coalesce(1) if single_file else df
     (out.write.mode(mode)
      .option("header", "true")
-     .option("quoteAll", "true")
-     .option("escape", '"')
-     .option("nullValue", None)
-     .option("emptyValue", '""')
+     .option("quote", '"').option("escape", '"')
+     .option("nullValue", "").option("emptyValue", '""')
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
      .csv(path))
+
+
+def quoted_csv_value(schema: T.StructType) -> Column:
+    """A CSV text line of the row: text in double quotes with inner quotes doubled, null as empty unquoted."""
+    fields = []
+    for f in schema.fields:
+        c = F.col(f"`{f.name}`")
+        if isinstance(f.dataType, T.StringType):
+            text = F.concat(F.lit('"'), F.replace(c, F.lit('"'), F.lit('""')), F.lit('"'))
+        elif isinstance(f.dataType, (T.TimestampNTZType, T.TimestampType)):
+            text = F.date_format(c, "yyyy-MM-dd HH:mm:ss")
+        else:
+            text = c.cast("string")
+        fields.append(F.coalesce(text, F.lit("")))
+    return F.concat_ws(",", *fields)
+
+
+def quoted_csv_line(df: DataFrame) -> DataFrame:
+    return df.select(quoted_csv_value(df.schema).alias("value"))
+
+
+def write_quoted_csv_file(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """One CSV file with a header line and every text field quoted (for small exports such as samples)."""
+    header = df.sparkSession.createDataFrame([(",".join(f'"{c}"' for c in df.columns),)], "value string")
+    body = quoted_csv_line(df)
+    lines = (header.withColumn("__o", F.lit(0)).unionByName(body.withColumn("__o", F.lit(1)))
+             .coalesce(1).sortWithinPartitions("__o").drop("__o"))
+    lines.write.mode(mode).text(path)

@@ -65,3 +65,15 @@ def qualify(spark: SparkSession, path: str) -> str:
     """The fully qualified URI of a path, as file listings report it."""
     fs, p = _fs_path(spark, path)
     return str(fs.makeQualified(p).toString())
+
+
+def mkdirs(spark: SparkSession, path: str) -> None:
+    fs, p = _fs_path(spark, path)
+    fs.mkdirs(p)
+
+
+def move_into(spark: SparkSession, src: str, dst: str) -> None:
+    """Rename ``src`` to ``dst`` (creating the parent folder); an atomic publish on most file systems."""
+    mkdirs(spark, dst.rsplit("/", 1)[0])
+    if not rename(spark, src, dst):
+        raise OSError(f"could not move {src} to {dst}")

@@ -11,6 +11,7 @@ import os
 import pkgutil
 
 import duckdb
+from pyspark.sql import Row
 
 import pitchside.plans
 
@@ -41,6 +42,8 @@ def _norm(v):
         return v.replace(tzinfo=None).isoformat()
     if isinstance(v, datetime.date):
         return v.isoformat()
+    if isinstance(v, Row):
+        return _norm(v.asDict())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
@@ -58,7 +61,7 @@ def normalize_rows(rows) -> list:
 
 def spark_rows(df) -> tuple[list[str], list]:
     cols = df.columns
-    return cols, normalize_rows([tuple(r) for r in df.collect()])
+    return cols, normalize_rows([tuple(r[i] for i in range(len(cols))) for r in df.collect()])
 
 
 def duck_rows(con, sql: str) -> tuple[list[str], list]:
