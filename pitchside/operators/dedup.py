@@ -37,8 +37,16 @@ def earliest_per_key(df: DataFrame, keys: list[str], order_col: str) -> DataFram
 
 
 def one_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
-    """One arbitrary row per key (``dropDuplicates``); exact copies collapse."""
-    return df.dropDuplicates(keys)
+    """One row per key: the least row by its remaining columns (nulls first); exact copies collapse.
+
+    Any row would do, but a repeatable choice keeps everything derived from
+    it (such as the set of reviewers) the same on every run and every retry.
+    Computed as a ``min`` of a struct, so it combines map-side.
+    """
+    rest = [c for c in df.columns if c not in keys]
+    return (df.groupBy(*keys).agg(F.min(F.struct(*[F.col(c) for c in rest])).alias("__row"))
+            .select(*keys, *[F.col(f"__row.{c}").alias(c) for c in rest])
+            .select(*df.columns))
 
 
 def distinct_rows(df: DataFrame, columns: list[str] | None = None) -> DataFrame:

@@ -67,14 +67,16 @@ def clean_businesses(businesses: DataFrame, state_fixes: DataFrame, states=tuple
 def clean_reviews(reviews: DataFrame, business_keys: DataFrame) -> DataFrame:
     """Reviews of kept businesses with a known user, one row per review_id."""
     kept = (reviews.where(F.col("user_id").isNotNull() & F.col("business_id").isNotNull())
-            .join(business_keys, "business_id", "left_semi"))
-    return one_per_key(kept, ["review_id"]).select(*reviews.columns)
+            .join(business_keys, "business_id", "left_semi")
+            .select(*reviews.columns))
+    return one_per_key(kept, ["review_id"])
 
 
 def clean_tips(tips: DataFrame, business_keys: DataFrame, reviewer_keys: DataFrame) -> DataFrame:
     """Earliest tip (null date first) per business and user, both of them kept."""
     kept = (tips.join(business_keys, "business_id", "left_semi")
-            .join(reviewer_keys, "user_id", "left_semi"))
+            .join(reviewer_keys, "user_id", "left_semi")
+            .select(*tips.columns))
     return earliest_per_key(kept, ["business_id", "user_id"], "date").select(*tips.columns)
 
 
@@ -271,8 +273,15 @@ SELECT DISTINCT business_id, ts AS checkin_ts FROM (
 ) WHERE ts IS NOT NULL
 """
 
-_KEPT_REVIEWER_IDS_SQL = f"""(SELECT DISTINCT user_id FROM biz_reviews
-  WHERE user_id IS NOT NULL AND business_id IN {_KEPT_BUSINESS_IDS_SQL})"""
+ETL_REVIEWS_SQL = f"""
+SELECT * FROM biz_reviews
+WHERE user_id IS NOT NULL AND business_id IN {_KEPT_BUSINESS_IDS_SQL}
+QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY user_id NULLS FIRST, business_id NULLS FIRST,
+    stars NULLS FIRST, useful NULLS FIRST, funny NULLS FIRST, cool NULLS FIRST, text NULLS FIRST,
+    date NULLS FIRST) = 1
+"""
+
+_KEPT_REVIEWER_IDS_SQL = f"(SELECT DISTINCT user_id FROM ({ETL_REVIEWS_SQL}))"
 
 ETL_USERS_SQL = f"""
 SELECT DISTINCT user_id, name, review_count, useful, funny, cool, average_stars
@@ -304,8 +313,7 @@ SELECT state, kind, tag, count(*) AS businesses FROM tags GROUP BY ALL
 BIZ_CLEANING_CHAIN_SQL = f"""
 SELECT 'business' AS table_name, count(*) AS row_count FROM ({ETL_BUSINESS_SQL})
 UNION ALL SELECT 'business_keys', count(DISTINCT business_id) FROM ({ETL_BUSINESS_SQL})
-UNION ALL SELECT 'reviews', count(DISTINCT review_id) FROM biz_reviews
-  WHERE user_id IS NOT NULL AND business_id IN {_KEPT_BUSINESS_IDS_SQL}
+UNION ALL SELECT 'reviews', count(*) FROM ({ETL_REVIEWS_SQL})
 UNION ALL SELECT 'reviewer_keys', count(*) FROM {_KEPT_REVIEWER_IDS_SQL}
 UNION ALL SELECT 'users', count(*) FROM ({ETL_USERS_SQL})
 UNION ALL SELECT 'tips', count(*) FROM ({ETL_TIPS_SQL})
