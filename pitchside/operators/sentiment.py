@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchside.functions.text import has_visible_text, with_previous, word_tokens
+from pitchside.functions.text import has_visible_text, word_tokens
 from pitchside.session import sized_broadcast, work_dir
 
 # Words that flip (and damp) the sentiment of the word right after them.
@@ -28,13 +28,22 @@ INLINE_LEXICON_ROWS = 5_000
 LEXICON_BROADCAST_ROWS = 5_000_000
 
 
-def _contributions(tokens: Column, terms: list[str], lookup: Column) -> Column:
-    """Values of the lexicon tokens, negated and damped after a negation word; other tokens dropped."""
-    scored = F.transform(with_previous(tokens), lambda e: F.when(
-        e["t"].isin(terms),
-        F.try_element_at(lookup, e["t"])
-        * F.when(e["prev"].isin(list(NEGATIONS)), F.lit(NEGATION_FACTOR)).otherwise(F.lit(1.0))))
-    return F.filter(scored, lambda x: x.isNotNull())
+def _score(tokens: Column, terms: list[str], lookup: Column, text: Column, how: str) -> Column:
+    """One pass over the tokens: the accumulator carries the running sum, the match count and the previous token.
+
+    The token array is referenced exactly once, so the score stays linear in
+    the text even where the optimizer copies the expression into a filter.
+    """
+    init = F.struct(F.lit(0.0).alias("s"), F.lit(0).alias("m"), F.lit(None).cast("string").alias("prev"))
+
+    def step(acc, t):
+        hit = t.isin(terms)
+        factor = F.when(acc["prev"].isin(list(NEGATIONS)), F.lit(NEGATION_FACTOR)).otherwise(F.lit(1.0))
+        return F.struct(F.when(hit, acc["s"] + F.try_element_at(lookup, t) * factor).otherwise(acc["s"]).alias("s"),
+                        F.when(hit, acc["m"] + 1).otherwise(acc["m"]).alias("m"),
+                        t.alias("prev"))
+
+    return F.aggregate(tokens, init, step, lambda acc: _finish(acc["s"], acc["m"], text, how))
 
 
 def _finish(score_sum: Column, matches: Column, text: Column, how: str) -> Column:
@@ -54,11 +63,7 @@ def score_reviews(docs: DataFrame, lexicon: DataFrame, value_col: str, how: str,
         terms = [r["term"] for r in rows]
         lookup = F.create_map(*[v for r in rows for v in (F.lit(r["term"]), F.lit(float(r[value_col])))]) \
             if rows else F.create_map().cast("map<string,double>")
-        tokenized = docs.withColumn("__tokens", word_tokens(text))
-        scored = tokenized.withColumn("__contrib", _contributions(F.col("__tokens"), terms, lookup))
-        contrib = F.col("__contrib")
-        total = F.aggregate(contrib, F.lit(0.0), lambda acc, x: acc + x)
-        return scored.withColumn(out, _finish(total, F.size(contrib), text, how)).drop("__tokens", "__contrib")
+        return docs.withColumn(out, _score(word_tokens(text), terms, lookup, text, how))
     return _score_by_join(docs, lexicon, value_col, how, out, text_col)
 
 
