@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pitchside.operators import recommend
 from pitchside.plans.sites import ETL_SITES_SQL as ETL_SITES_SQL_REF
-from pitchside.plans.sites import SCORE_SITES_SQL, scored_sites_frame, sites_frame
+from pitchside.plans.sites import SCORE_SITES_SQL, reused_sites, scored_sites_frame, sites_frame
 from pitchside.session import collect_bounded
 from pitchside.sources.tables import Tables
 
@@ -68,7 +68,7 @@ def run_sql_over_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     Values are bound as parameters, never spliced into the text, so a value
     holding quotes is plain text that matches nothing.
     """
-    sites_frame(spark, tables_dir).persist().createOrReplaceTempView("sites")
+    reused_sites(spark, tables_dir).createOrReplaceTempView("sites")
     venues = [r["venue"] for r in collect_bounded(Tables(spark, tables_dir).venues.select("venue"), 100_000, "venues")]
     probes = venues + ["Peachtree Dome' OR '1'='1"]
     result = None

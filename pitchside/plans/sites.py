@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pitchside.operators import geo, rating
 from pitchside.operators.dedup import latest_per_key
-from pitchside.session import fresh_dir
+from pitchside.session import fresh_dir, work_dir
 from pitchside.sources import storage
 from pitchside.sources.sinks import write_parquet, write_table_and_read
 from pitchside.sources.tables import Tables
@@ -47,6 +47,13 @@ def sites_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_sites(t.place_sites, t.venues)
 
 
+def reused_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sites frame for jobs that scan it more than once (fit, then score): computed once into a reliable
+    checkpoint in the shared work folder, which also cuts the lineage."""
+    work_dir(spark)
+    return sites_frame(spark, tables_dir).checkpoint()
+
+
 def run_etl_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean the listings and write the sites table (replacing earlier contents); return it."""
     return write_table_and_read(spark, sites_frame(spark, tables_dir), fresh_dir(spark, "sites"))
@@ -70,24 +77,24 @@ def run_shrinkage_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_fit_rating_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    model = rating.fit_rating_model(sites_frame(spark, tables_dir).persist())
+    model = rating.fit_rating_model(sites_frame(spark, tables_dir))
     return rating.model_summary(model, spark)
 
 
 def run_evaluate_rating_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    sites = sites_frame(spark, tables_dir).persist()
+    sites = reused_sites(spark, tables_dir)
     return rating.evaluate_rating_model(sites, rating.fit_rating_model(sites))
 
 
 def scored_sites_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sites with adjusted and predicted ratings; the model is fitted once on the training rows."""
-    sites = sites_frame(spark, tables_dir).persist()
+    sites = reused_sites(spark, tables_dir)
     return rating.score_sites(sites, rating.fit_rating_model(sites))
 
 
 def run_score_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every site, report the test error, and write the scored sites table."""
-    sites = sites_frame(spark, tables_dir).persist()
+    sites = reused_sites(spark, tables_dir)
     model = rating.fit_rating_model(sites)
     scored = rating.score_sites(sites, model).select(
         "gmap_id", "nearest_venue", "distance_miles", "avg_rating", "num_of_reviews",
