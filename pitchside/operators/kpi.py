@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitchside.operators.stats import half_year_of, month_of, utc_date_of_millis
+
 
 def pct_change(value: Column, previous: Column) -> Column:
     """100·(value − previous)/previous; null when previous is null or 0."""
@@ -41,7 +43,7 @@ def fill_periods(counts: DataFrame, keys: list[str], period: str, step: str) ->
 
 def monthly_negative_kpi(reviews: DataFrame, max_rating: int = 2, target_pct: float = -2.0) -> DataFrame:
     """Monthly count of reviews rated at most ``max_rating``; target: a fall of 2% or more month on month."""
-    month = F.trunc(F.to_date(F.timestamp_millis("time")), "month")
+    month = month_of(utc_date_of_millis("time"))
     counts = (reviews.groupBy(month.alias("month"))
               .agg(F.count_if(F.col("rating") <= max_rating).alias("value")))
     series = fill_periods(counts, [], "month", "1 month")
@@ -49,14 +51,9 @@ def monthly_negative_kpi(reviews: DataFrame, max_rating: int = 2, target_pct: fl
         .select("month", "value", "previous", "pct_change", "target_met")
 
 
-def half_year_start(ts: Column) -> Column:
-    d = F.to_date(ts)
-    return F.make_date(F.year(d), F.when(F.month(d) <= 6, F.lit(1)).otherwise(F.lit(7)), F.lit(1))
-
-
 def demand_kpi(reviews: DataFrame, places: DataFrame, target_pct: float = 2.0) -> DataFrame:
     """Reviews per city and half-year for the given places (gmap_id, city); target: 2% growth."""
-    per_place = (reviews.groupBy("gmap_id", half_year_start(F.timestamp_millis("time")).alias("period"))
+    per_place = (reviews.groupBy("gmap_id", half_year_of(utc_date_of_millis("time")).alias("period"))
                  .agg(F.count(F.lit(1)).alias("n")))
     counts = per_place.join(places, "gmap_id").groupBy("city", "period").agg(F.sum("n").alias("value"))
     series = fill_periods(counts, ["city"], "period", "6 months")
@@ -70,7 +67,7 @@ def growth_kpi(reviews: DataFrame, places: DataFrame, target_pct: float = 20.0)
     Each city runs from its earliest first year to the latest review year in
     ``reviews``; ``value`` is a running count of places first reviewed by then.
     """
-    year = F.year(F.timestamp_millis("time"))
+    year = F.year(utc_date_of_millis("time"))
     first = (reviews.where(F.col("gmap_id").isNotNull()).groupBy("gmap_id").agg(F.min(year).alias("first_year"))
              .join(places, "gmap_id"))
     new_per_year = first.groupBy("city", "first_year").agg(F.count(F.lit(1)).alias("new"))

@@ -13,25 +13,29 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchside.functions.numeric import round_half_even, safe_share
+from pitchside.functions.time import parse_wall_time
 from pitchside.session import sized_broadcast
 
 GROUP_BROADCAST_ROWS = 1_000_000
 
 
-def epoch_ms_to_timestamp(c="time") -> Column:
-    """Epoch milliseconds to a UTC timestamp."""
-    return F.timestamp_millis(F.col(c) if isinstance(c, str) else c)
+MILLIS_PER_DAY = 86_400_000
 
 
-def month_of(ts: Column) -> Column:
-    """First day of the calendar month (UTC session) as a date."""
-    return F.trunc(F.to_date(ts), "month")
+def utc_date_of_millis(c="time") -> Column:
+    """The UTC calendar date of an epoch-millisecond time, by day arithmetic (independent of the session zone)."""
+    ms = F.col(c) if isinstance(c, str) else c
+    return F.date_from_unix_date(F.floor(ms / F.lit(MILLIS_PER_DAY)).cast("int"))
 
 
-def half_year_of(ts: Column) -> Column:
-    """1 January or 1 July starting the half-year of ``ts``."""
-    d = F.to_date(ts)
-    return F.make_date(F.year(d), F.when(F.month(d) <= 6, F.lit(1)).otherwise(F.lit(7)), F.lit(1))
+def month_of(day: Column) -> Column:
+    """First day of the calendar month of a date."""
+    return F.trunc(day, "month")
+
+
+def half_year_of(day: Column) -> Column:
+    """1 January or 1 July starting the half-year of a date."""
+    return F.make_date(F.year(day), F.when(F.month(day) <= 6, F.lit(1)).otherwise(F.lit(7)), F.lit(1))
 
 
 def value_distribution(df: DataFrame, group: str, value: str, count_name: str = "reviews") -> DataFrame:
@@ -44,7 +48,7 @@ def value_distribution(df: DataFrame, group: str, value: str, count_name: str =
 
 def monthly_counts(reviews: DataFrame, group: str = "state", time_col: str = "time") -> DataFrame:
     """Rows per group and calendar month of an epoch-millisecond time; empty months are absent."""
-    return (reviews.groupBy(group, month_of(epoch_ms_to_timestamp(time_col)).alias("month"))
+    return (reviews.groupBy(group, month_of(utc_date_of_millis(time_col)).alias("month"))
             .agg(F.count(F.lit(1)).alias("reviews")))
 
 
@@ -81,9 +85,9 @@ def voted_review_rates(reviews: DataFrame, kinds=VOTE_KINDS) -> DataFrame:
 DATE_PARTS = ("year", "month", "day", "hour", "minute", "second")
 
 
-def date_part_counts(df: DataFrame, key: str, text_col: str, fmt: str = "yyyy-MM-dd HH:mm:ss") -> DataFrame:
-    """Distinct keys per calendar part (year .. second) of a text time; unparsable text is left out."""
-    ts = F.try_to_timestamp(F.col(text_col), F.lit(fmt)).cast("timestamp_ntz")
+def date_part_counts(df: DataFrame, key: str, text_col: str) -> DataFrame:
+    """Distinct keys per calendar part (year .. second) of a ``YYYY-MM-DD HH:MM:SS`` text time; other text is left out."""
+    ts = parse_wall_time(F.col(text_col))
     parts = F.array(F.struct(F.lit("year").alias("part"), F.year("__ts").alias("value")),
                     F.struct(F.lit("month").alias("part"), F.month("__ts").alias("value")),
                     F.struct(F.lit("day").alias("part"), F.dayofmonth("__ts").alias("value")),

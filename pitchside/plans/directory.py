@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchside.functions.nested import append_if_absent, literal_scalar, literal_true_keys, map_value
+from pitchside.functions.time import parse_wall_time
 from pitchside.operators.dedup import earliest_per_key, latest_per_key, one_per_key
 from pitchside.session import fresh_dir, sized_broadcast
 from pitchside.sources import storage
@@ -27,7 +28,6 @@ KEPT_STATES = ["GA", "MA", "TX", "MO", "CA", "FL", "NY", "NJ", "PA", "WA"]
 BUSINESS_COLUMNS = ["business_id", "name", "address", "city", "state", "postal_code", "latitude", "longitude",
                     "stars", "review_count", "categories", "noise_level", "ambience", "parking"]
 USER_COLUMNS = ["user_id", "name", "review_count", "useful", "funny", "cool", "average_stars"]
-CHECKIN_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 FIX_BROADCAST_ROWS = 1_000_000
 
 
@@ -80,10 +80,10 @@ def clean_tips(tips: DataFrame, business_keys: DataFrame, reviewer_keys: DataFra
     return earliest_per_key(kept, ["business_id", "user_id"], "date").select(*tips.columns)
 
 
-def explode_checkins(checkins: DataFrame, fmt: str = CHECKIN_TIME_FORMAT) -> DataFrame:
+def explode_checkins(checkins: DataFrame) -> DataFrame:
     """One row per check-in time of a comma-separated list; blank or invalid pieces are dropped."""
     piece = F.explode(F.split(F.col("date"), ",")).alias("piece")
-    parsed = F.try_to_timestamp(F.trim(F.col("piece")), F.lit(fmt)).cast("timestamp_ntz")
+    parsed = parse_wall_time(F.trim(F.col("piece")))
     return (checkins.where(F.col("date").isNotNull())
             .select("business_id", piece)
             .select("business_id", parsed.alias("checkin_ts"))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pitchside.operators.stats import month_of, utc_date_of_millis
 from pitchside.plans.place_reviews import flatten_reviews
 from pitchside.sources import storage
 from pitchside.sources.tables import PLACE_REVIEWS_SCHEMA, REVIEW_FLAT_COLUMNS
@@ -29,7 +30,7 @@ def review_stream(spark: SparkSession, source_dir: str, schema: T.StructType = P
 
 
 def _month(time_col: str = "time"):
-    return F.trunc(F.to_date(F.timestamp_millis(time_col)), "month")
+    return month_of(utc_date_of_millis(time_col))
 
 
 def run_monthly_counts_stream(spark: SparkSession, source_dir: str, checkpoint_dir: str, result_dir: str) -> None:

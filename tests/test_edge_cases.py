@@ -251,3 +251,21 @@ def test_plans_stay_in_the_jvm(spark, small_dir):
     for run in (text_reports.run_top_words, text_reports.run_sentiment_polarity, text_reports.run_top_ngrams):
         plan = run(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan and "CartesianProduct" not in plan
+
+
+def test_times_do_not_depend_on_the_session_time_zone(spark, small_dir):
+    import oracle
+    from pitchside.functions.time import parse_wall_time
+    from pitchside.plans import place_reviews
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        df = spark.createDataFrame([("2018-03-11 02:30:00",), ("2018-13-01 00:00:00",), ("2018-01-01T00:00:00",)],
+                                   "s string")
+        got = [r[0] for r in df.select(parse_wall_time("s")).collect()]
+        assert [g.isoformat() if g else None for g in got] == ["2018-03-11T02:30:00", None, None]
+        cols, rows = oracle.spark_rows(place_reviews.run_monthly_counts(spark, small_dir))
+        assert oracle.same_rows(rows, oracle.duck_rows(oracle.duck_connection(small_dir),
+                                                       place_reviews.MONTHLY_COUNTS_SQL)[1])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
