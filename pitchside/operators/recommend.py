@@ -104,29 +104,39 @@ def recommend_batch(requests: DataFrame, scored_sites: DataFrame, k: int = 10) -
     """Answer a whole table of requests at once; each equals a single :func:`recommend_by_venue` call.
 
     Requests are first reduced to their distinct criteria, so popular
-    searches are answered once.  Criteria are equi-joined to sites on venue
-    and price: a missing venue or price is expanded to every value the sites
-    hold (small, size-checked dimensions), so every criteria row still joins
-    by key.  Category and distance are residual predicates, and a row-number
-    filter per criteria keeps the top k (Spark applies that limit per
-    partition before the shuffle).  Answers are joined back to every request
-    with the same criteria, nulls matching nulls.
+    searches are answered once.  Criteria are equi-joined to sites on venue,
+    price and whole-mile distance bucket: a missing venue or price expands to
+    every value the sites hold (small, size-checked dimensions) and a
+    distance limit expands to the buckets below it, so a request only meets
+    the sites of its venue and price inside its radius.  Category and the
+    exact distance are residual predicates, and a row-number filter per
+    criteria keeps the top k (Spark applies that limit per partition before
+    the shuffle).  Answers are joined back to every request with the same
+    criteria, nulls matching nulls.
     """
     crit_cols = ["venue", "category", "price", "max_miles"]
     sites = scored_sites.select("gmap_id", "nearest_venue", "category", "price", "distance_miles",
-                                "predicted_rating")
+                                "predicted_rating", F.floor("distance_miles").cast("int").alias("__bucket"))
     venue_values = [r[0] for r in collect_bounded(sites.select("nearest_venue").distinct(), DIMENSION_ROWS, "venues")]
     price_values = [r[0] for r in collect_bounded(sites.select("price").distinct(), DIMENSION_ROWS, "prices")]
+    top_bucket = sites.agg(F.max("__bucket")).first()[0]
+    top_bucket = -1 if top_bucket is None else int(top_bucket)
     no_venue = F.col("venue").isNull() | (F.col("venue") == "")
     no_price = F.col("price").isNull() | (F.col("price") == "")
+    # Buckets 0 .. ceil(max_miles) - 1 can hold a distance below max_miles; no limit means every bucket.
+    last = F.when(F.col("max_miles").isNull(), F.lit(top_bucket)) \
+        .otherwise(F.least(F.lit(top_bucket), (F.ceil("max_miles") - 1).cast("int")))
+    buckets = F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
     criteria = (requests.select(*crit_cols).distinct()
                 .withColumn("__v", F.explode(F.when(no_venue, _value_list(venue_values))
                                              .otherwise(F.array(F.col("venue")))))
                 .withColumn("__p", F.explode(F.when(no_price, _value_list(price_values))
-                                             .otherwise(F.array(F.col("price"))))))
-    crit = criteria.select(*[F.col(c).alias(f"__c_{c}") for c in crit_cols], "__v", "__p")
+                                             .otherwise(F.array(F.col("price")))))
+                .withColumn("__b", F.explode(buckets)))
+    crit = criteria.select(*[F.col(c).alias(f"__c_{c}") for c in crit_cols], "__v", "__p", "__b")
     cat, mx = F.col("__c_category"), F.col("__c_max_miles")
     cond = ((sites["nearest_venue"] == crit["__v"]) & sites["price"].eqNullSafe(crit["__p"])
+            & (sites["__bucket"] == crit["__b"])
             & (cat.isNull() | (cat == "") | contains_ignore_case(sites["category"], cat))
             & (mx.isNull() | (sites["distance_miles"] < mx)))
     matches = crit.join(sites, cond, "inner")
