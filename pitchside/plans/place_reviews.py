@@ -252,13 +252,13 @@ def _round2(x: str) -> str:
     return f"round_even(({x}) * 100, 0) / 100"
 
 
-_CLEAN_REVIEWS_SQL = """
+CLEAN_REVIEWS_SQL = """
 SELECT DISTINCT user_id, name, time, rating, text, gmap_id, state,
        pics[1].url[1] AS pic_url, resp.time AS resp_time, resp.text AS resp_text
 FROM place_reviews
 """
 
-ETL_PLACE_REVIEWS_SQL = _CLEAN_REVIEWS_SQL
+ETL_PLACE_REVIEWS_SQL = CLEAN_REVIEWS_SQL
 
 FILL_MISSING_TEXT_SQL = f"""
 SELECT user_id, name, time, rating,
@@ -363,7 +363,7 @@ FROM (SELECT * FROM yearly UNION ALL SELECT * FROM total)
 
 RESPONSE_LATENCY_SQL = f"""
 WITH r AS (SELECT state, (resp_time - time) / 3600000.0 AS hours, resp_time < time AS early
-           FROM ({_CLEAN_REVIEWS_SQL}) WHERE resp_time IS NOT NULL)
+           FROM ({CLEAN_REVIEWS_SQL}) WHERE resp_time IS NOT NULL)
 SELECT state, count(*) AS replies, avg(hours) AS mean_hours, quantile_cont(hours, 0.5) AS median_hours,
        count(*) FILTER (early) AS early_replies
 FROM r GROUP BY state
@@ -372,7 +372,7 @@ FROM r GROUP BY state
 _PLACE_STATS_SQL = f"""
 SELECT gmap_id, count(*) AS reviews, count(rating) AS rated, sum(rating) AS rating_sum,
        count(resp_text) AS replied, count(*) FILTER (rating <= 2) AS negative
-FROM ({_CLEAN_REVIEWS_SQL}) WHERE gmap_id IS NOT NULL GROUP BY gmap_id
+FROM ({CLEAN_REVIEWS_SQL}) WHERE gmap_id IS NOT NULL GROUP BY gmap_id
 """
 
 VENUE_REVIEW_SUMMARY_SQL = f"""
