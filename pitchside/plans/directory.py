@@ -20,7 +20,7 @@ from pitchside.functions.time import parse_wall_time
 from pitchside.operators.dedup import earliest_per_key, latest_per_key, one_per_key
 from pitchside.session import fresh_dir, sized_broadcast
 from pitchside.sources import storage
-from pitchside.sources.sinks import publish_key_table, write_parquet
+from pitchside.sources.sinks import publish_key_table, register_table, write_parquet
 from pitchside.sources.tables import Tables
 
 # Business states in scope (two-letter codes).
@@ -122,10 +122,13 @@ class DirectoryChain:
 
     JOBS = ("business", "reviews", "users", "tips", "checkins")
 
-    def __init__(self, spark: SparkSession, tables_dir: str, root: str):
+    def __init__(self, spark: SparkSession, tables_dir: str, root: str, catalog_prefix: str | None = None):
+        """``catalog_prefix``, when given, also names the two key tables in the session catalog
+        (``<prefix>_business_keys``, ``<prefix>_reviewer_keys``) so other jobs can read them by name."""
         self.spark = spark
         self.tables = Tables(spark, tables_dir)
         self.root = root.rstrip("/")
+        self.catalog_prefix = catalog_prefix
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -143,10 +146,16 @@ class DirectoryChain:
         t = self.tables
         write_parquet(clean_businesses(t.businesses, t.state_fixes), self.path("business"))
         publish_key_table(self.read("business"), "business_id", self.path("business_keys"))
+        self._name("business_keys")
 
     def run_reviews(self) -> None:
         write_parquet(clean_reviews(self.tables.biz_reviews, self.read("business_keys")), self.path("reviews"))
         publish_key_table(self.read("reviews"), "user_id", self.path("reviewer_keys"))
+        self._name("reviewer_keys")
+
+    def _name(self, table: str) -> None:
+        if self.catalog_prefix:
+            register_table(self.spark, f"{self.catalog_prefix}_{table}", self.path(table))
 
     def run_users(self) -> None:
         write_parquet(clean_users(self.tables.biz_users, self.read("reviewer_keys")), self.path("users"))

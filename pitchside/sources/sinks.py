@@ -84,3 +84,15 @@ def write_quoted_csv_file(df: DataFrame, path: str, mode: str = "overwrite") ->
     lines = (header.withColumn("__o", F.lit(0)).unionByName(body.withColumn("__o", F.lit(1)))
              .coalesce(1).sortWithinPartitions("__o").drop("__o"))
     lines.write.mode(mode).text(path)
+
+
+def register_table(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """Name a written Parquet table in the session catalog (an external table over ``path``) and return it.
+
+    Re-registering a name points it at the new path; the files of the old
+    path are left alone.
+    """
+    if spark.catalog.tableExists(name):
+        spark.sql(f"DROP TABLE {name}")
+    spark.catalog.createTable(name, path=path, source="parquet")
+    return spark.table(name)
