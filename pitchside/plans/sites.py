@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pitchside.operators import geo, rating
 from pitchside.operators.dedup import latest_per_key
-from pitchside.session import fresh_dir, work_dir
+from pitchside.session import collect_bounded, fresh_dir, work_dir
 from pitchside.sources import storage
 from pitchside.sources.sinks import write_parquet, write_table_and_read
 from pitchside.sources.tables import Tables
@@ -196,51 +196,94 @@ GROUP BY k
 class SitesStore:
     """A stored sites table that later batches of raw listings are merged into by gmap_id.
 
-    Each version folder holds ``latest`` (the latest raw row of every place
-    seen so far, kept or not) and ``sites`` (the cleaned table derived from
-    it).  A merge writes a complete new version and then its commit marker,
-    so inserts, replacements and deletions become visible together; readers
-    only see committed versions.  Because the latest row of each place
-    decides, the result always equals cleaning all listings at once, and
-    merging the same batch again yields the same table.
+    Places are spread over ``buckets`` hash buckets of gmap_id.  Each bucket
+    holds ``latest`` (the latest raw row of every place seen so far, kept or
+    not) and ``sites`` (the cleaned rows derived from it).  A merge finds the
+    batch rows that change some place's latest row, rewrites only the buckets
+    those places fall in, and commits a new version whose manifest points
+    every bucket at its current files; inserts, replacements and deletions
+    become visible together when the manifest is written.  A batch that
+    changes nothing (such as the same batch again) writes nothing.  Because
+    the latest row of each place decides, the table always equals cleaning
+    all listings at once.
     """
 
-    MARKER = "_COMMITTED"
+    MANIFEST = "_MANIFEST.json"
 
-    def __init__(self, spark: SparkSession, root: str, venues: DataFrame, max_miles: float = VENUE_RADIUS_MILES):
+    def __init__(self, spark: SparkSession, root: str, venues: DataFrame, max_miles: float = VENUE_RADIUS_MILES,
+                 buckets: int = 16):
         self.spark = spark
         self.root = root.rstrip("/")
         self.venues = venues
         self.max_miles = max_miles
+        self.buckets = buckets
+
+    def _bucket(self):
+        return F.pmod(F.xxhash64("gmap_id"), F.lit(self.buckets)).cast("int")
 
     def _versions(self) -> list[str]:
         dirs = [d for d in storage.list_dirs(self.spark, self.root) if d.rsplit("/", 1)[-1].startswith("v=")]
-        return sorted(d for d in dirs if storage.exists(self.spark, f"{d}/{self.MARKER}"))
+        return sorted(d for d in dirs if storage.exists(self.spark, f"{d}/{self.MANIFEST}"))
 
     def current(self) -> str | None:
         versions = self._versions()
         return versions[-1] if versions else None
 
-    def sites(self) -> DataFrame:
+    def manifest(self) -> dict[int, str]:
+        import json
         cur = self.current()
         if cur is None:
-            return self.spark.createDataFrame([], clean_sites_schema())
-        return self.spark.read.parquet(f"{cur}/sites")
+            return {}
+        return {int(k): v for k, v in json.loads(storage.read_text(self.spark, f"{cur}/{self.MANIFEST}")).items()}
 
-    def merge(self, batch: DataFrame) -> str:
-        """Merge a batch of raw listings; returns the new committed version folder."""
-        cur = self.current()
-        incoming = batch.select(*RAW_SITE_COLUMNS)
-        combined = incoming if cur is None else self.spark.read.parquet(f"{cur}/latest").unionByName(incoming)
-        latest = latest_per_key(combined, ["gmap_id"], "seq", [c for c in RAW_SITE_COLUMNS if c != "gmap_id"])
-        number = 0 if cur is None else int(cur.rsplit("=", 1)[-1]) + 1
+    def _read(self, part: str, manifest: dict[int, str], only: set[int] | None = None) -> DataFrame | None:
+        present: dict[str, set[str]] = {}
+        for folder in set(manifest.values()):
+            present[folder] = {d.rsplit("/", 1)[-1] for d in storage.list_dirs(self.spark, f"{folder}/{part}")}
+        paths = [f"{folder}/{part}/bucket={b}" for b, folder in sorted(manifest.items())
+                 if (only is None or b in only) and f"bucket={b}" in present[folder]]
+        return self.spark.read.parquet(*paths) if paths else None
+
+    def latest(self) -> DataFrame | None:
+        return self._read("latest", self.manifest())
+
+    def sites(self) -> DataFrame:
+        df = self._read("sites", self.manifest())
+        return df.select(*SITE_COLUMNS) if df is not None else self.spark.createDataFrame([], clean_sites_schema())
+
+    def merge(self, batch: DataFrame) -> str | None:
+        """Merge a batch of raw listings; returns the committed version folder (unchanged when nothing changes)."""
+        import json
+        manifest = self.manifest()
+        incoming = latest_per_key(batch.select(*RAW_SITE_COLUMNS), ["gmap_id"], "seq",
+                                  [c for c in RAW_SITE_COLUMNS if c != "gmap_id"])
+        stored = self.latest()
+        if stored is not None:
+            known = stored.select("gmap_id", F.col("seq").alias("__stored_seq"))
+            incoming = (incoming.join(known, "gmap_id", "left")
+                        .where(F.col("__stored_seq").isNull() | (F.col("seq") > F.col("__stored_seq")))
+                        .drop("__stored_seq"))
+        changed = incoming.withColumn("bucket", self._bucket())
+        touched = {r["bucket"] for r in collect_bounded(changed.select("bucket").distinct(), self.buckets, "buckets")}
+        if not touched:
+            return self.current()
+        previous = self._read("latest", manifest, touched)
+        merged = changed.drop("bucket") if previous is None else previous.select(*RAW_SITE_COLUMNS).unionByName(
+            changed.drop("bucket"))
+        latest = latest_per_key(merged, ["gmap_id"], "seq", [c for c in RAW_SITE_COLUMNS if c != "gmap_id"])
+        number = 0 if not manifest else int(self.current().rsplit("=", 1)[-1]) + 1
         target = f"{self.root}/v={number:08d}"
-        write_parquet(latest, f"{target}/latest")
-        stored = self.spark.read.parquet(f"{target}/latest")
-        matched = geo.nearest_venue(stored, self.venues, self.max_miles)
-        write_parquet(matched.withColumn("category", join_categories("category")).select(*SITE_COLUMNS),
-                      f"{target}/sites")
-        storage.touch(self.spark, f"{target}/{self.MARKER}")
+        # One shuffle by bucket, so each bucket folder gets one file per version.
+        write_parquet(latest.withColumn("bucket", self._bucket()).repartition("bucket"), f"{target}/latest",
+                      partition_by=["bucket"])
+        fresh = self.spark.read.parquet(f"{target}/latest")
+        cleaned = (geo.nearest_venue(fresh.select(*RAW_SITE_COLUMNS, "bucket"), self.venues, self.max_miles)
+                   .withColumn("category", join_categories("category")).select(*SITE_COLUMNS, "bucket"))
+        write_parquet(cleaned.repartition("bucket"), f"{target}/sites", partition_by=["bucket"])
+        new_manifest = dict(manifest)
+        for b in touched:
+            new_manifest[b] = target
+        storage.write_text(self.spark, f"{target}/{self.MANIFEST}", json.dumps({str(k): v for k, v in new_manifest.items()}))
         return target
 
 

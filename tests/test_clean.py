@@ -36,3 +36,17 @@ def test_key_tables_are_named_in_the_catalog(spark, small_dir):
     chain.run(until="reviews")
     assert spark.table("smoke_business_keys").count() == chain.read("business_keys").count()
     assert spark.table("smoke_reviewer_keys").count() == chain.read("reviewer_keys").count()
+
+
+def test_sites_store_merge_equals_one_clean_and_repeats_are_no_ops(spark, small_dir):
+    import oracle
+    from pitchside.plans import sites
+    from pitchside.sources.tables import Tables
+    t = Tables(spark, small_dir)
+    store = sites.SitesStore(spark, fresh_dir(spark, "store"), t.venues, buckets=4)
+    first = store.merge(t.place_sites.where("seq % 3 = 0"))
+    second = store.merge(t.place_sites)
+    assert store.merge(t.place_sites) == second and second != first
+    got = oracle.spark_rows(store.sites())[1]
+    want = oracle.spark_rows(sites.sites_frame(spark, small_dir))[1]
+    assert oracle.same_rows(got, want)
