@@ -86,8 +86,10 @@ def nearest_venue(places: DataFrame, venues: DataFrame, max_distance: float = 20
     # Filter by radius before taking the minimum: array_min would prefer a null distance.
     best = F.array_min(F.filter(scored, lambda s: s["d"] <= F.lit(float(max_distance))))
     out_cols = [c for c in places.columns]
+    # The best candidate comes out of an outer generator, so the null test below stays above it instead
+    # of being copied (with all the distance arithmetic) into the join condition.
     return (joined
-            .withColumn("__best", best)
+            .select(*[F.col(c) for c in out_cols], F.explode_outer(F.array(best)).alias("__best"))
             .where(F.col("__best").isNotNull())
             .select(*[F.col(c) for c in out_cols],
                     F.col("__best.ord").alias(out_ord),
