@@ -126,21 +126,32 @@ def top_cooccurrences(docs: DataFrame, terms_col: str = "terms", k: int = 5, see
     survivors = sq.where(F.col("s") * F.lit(max_s) >= F.lit(t2))
     inline = survivors.limit(INLINE_VOCABULARY_ROWS + 1).collect()
     if len(inline) <= INLINE_VOCABULARY_ROWS:
-        # Few survivors: a hashed IN-set filter per document; every surviving pair is weighed.
+        # Few survivors: keep them with a hashed IN-set filter per document.  A pair with
+        # S(a)·S(b) >= T² has max(S(a), S(b)) >= T, so pairs are generated only from the
+        # "heavy" words (S >= T) of each document, each pair once.
         words = [r["term"] for r in inline]
-        pruned = docs.select(F.filter("terms", lambda t: t["term"].isin(words)).alias("terms"))
-
-        def keep_pair(x, y):
-            return F.lit(True)
-    else:
-        # Many survivors: stable document ids (fixed by a reliable checkpoint), a join that attaches
-        # S(w) to every term, a regroup per document, and the pairwise bound S(a)·S(b) >= T².
-        ids = docs.withColumn("doc_id", F.monotonically_increasing_id()).checkpoint()
-        joined = ids.select("doc_id", F.inline_outer("terms")).join(survivors, "term")
-        pruned = joined.groupBy("doc_id").agg(F.collect_list(F.struct("term", "tf", "s")).alias("terms"))
-
-        def keep_pair(x, y):
-            return x["s"] * y["s"] >= F.lit(t2)
+        heavy = [r["term"] for r in inline if float(r["s"]) >= threshold]
+        kept = docs.select(F.filter("terms", lambda t: t["term"].isin(words)).alias("terms"))
+        staged = kept.withColumn("heavy", F.filter("terms", lambda t: t["term"].isin(heavy)))
+        pairs = (staged.select(F.inline_outer(F.flatten(F.transform("heavy", lambda h: F.transform(
+            F.filter("terms", lambda t: (t["term"] != h["term"]) & (~t["term"].isin(heavy) | (t["term"] > h["term"]))),
+            lambda t: F.struct(F.least(h["term"], t["term"]).alias("word_a"),
+                               F.greatest(h["term"], t["term"]).alias("word_b"),
+                               (h["tf"] * t["tf"]).alias("w")))))))
+                 .where(F.col("word_a").isNotNull())
+                 .groupBy("word_a", "word_b").agg(F.sum("w").alias("weight")))
+        return ranked_top(pairs, k, [F.col("weight").desc(), F.col("word_a").asc(), F.col("word_b").asc()]) \
+            .select("rank", "word_a", "word_b", F.col("weight").cast("bigint"))
+    # Many survivors: document ids numbered over the checkpointed term arrays (their partitions and row order
+    # are fixed, so a retry numbers them the same), a join that attaches S(w) to every term, a regroup per
+    # document, and the pairwise bound S(a)·S(b) >= T².
+    ids = docs.withColumn("doc_id", F.monotonically_increasing_id())
+    joined = ids.select("doc_id", F.inline_outer("terms")).join(survivors, "term")
+    pruned = joined.groupBy("doc_id").agg(F.collect_list(F.struct("term", "tf", "s")).alias("terms"))
+
+    def keep_pair(x, y):
+        return x["s"] * y["s"] >= F.lit(t2)
+
     pairs = _weighted_pairs(pruned, F.col("terms"), keep_pair)
     return ranked_top(pairs, k, [F.col("weight").desc(), F.col("word_a").asc(), F.col("word_b").asc()]) \
         .select("rank", "word_a", "word_b", F.col("weight").cast("bigint"))
