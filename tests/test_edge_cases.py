@@ -246,11 +246,15 @@ def test_exact_quantiles_match_interpolated_quantiles(spark):
         assert got[g][0] == pytest.approx(q(vals, 0.5)) and got[g][1] == pytest.approx(q(vals, 0.9))
 
 
-def test_plans_stay_in_the_jvm(spark, small_dir):
-    from pitchside.plans import text_reports
-    for run in (text_reports.run_top_words, text_reports.run_sentiment_polarity, text_reports.run_top_ngrams):
-        plan = run(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
-        assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan and "CartesianProduct" not in plan
+FORBIDDEN_PLAN_NODES = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
+
+
+@pytest.mark.parametrize("name", sorted(__import__("oracle").discover()))
+def test_plans_stay_in_the_jvm_without_pairing_joins(spark, small_dir, name):
+    import oracle
+    run, _ = oracle.discover()[name]
+    plan = run(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert not [node for node in FORBIDDEN_PLAN_NODES if node in plan]
 
 
 def test_times_do_not_depend_on_the_session_time_zone(spark, small_dir):
@@ -269,3 +273,14 @@ def test_times_do_not_depend_on_the_session_time_zone(spark, small_dir):
                                                        place_reviews.MONTHLY_COUNTS_SQL)[1])
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_hot_keys_are_combined_before_the_shuffle(spark):
+    # One key holds a third of the rows; every per-key operator must combine map-side.
+    rows = [("hot" if i % 3 == 0 else f"k{i}", i, f"t{i % 7}") for i in range(3000)]
+    df = spark.createDataFrame(rows, "key string, seq long, text string")
+    for out in (latest_per_key(df, ["key"], "seq"), earliest_per_key(df, ["key"], "seq"), one_per_key(df, ["key"]),
+                text.top_words(df, F.split("text", " "), 5)):
+        plan = out._jdf.queryExecution().executedPlan().toString()
+        assert "partial_" in plan
+    assert latest_per_key(df, ["key"], "seq").where("key = 'hot'").first()["seq"] == 2997
