@@ -104,8 +104,11 @@ def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def find_words(texts: pa.Array, word_bytes: np.ndarray = SPACE_SEPARATED, fold: bool = False) -> Words:
     """Split texts into the longest runs of word bytes; ``fold`` lower-cases A-Z first."""
     data, offsets = text_buffer(texts)
-    if fold:
-        data = LOWER[data]
+    return split_words(LOWER[data] if fold else data, offsets, word_bytes)
+
+
+def split_words(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray) -> Words:
+    """The longest runs of word bytes of the texts that begin at ``offsets`` in ``data``."""
     inside = word_bytes[data]
     opens, closes = inside.copy(), inside.copy()
     if len(data):
