@@ -129,7 +129,7 @@ def _cut(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBa
 def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
     """Cut out of each text every word that lies in a run of ``window`` words which a smaller doc_id has too.
 
-    ``docs`` has ``doc_id`` and ``text``.  Returns doc_id, text (what is left,
+    ``docs`` has ``doc_id`` (long) and ``text``.  Returns doc_id, text (what is left,
     with its white space), n_words and n_removed, one row for each input row.
     Repeats are judged on the input texts.  A null text counts as empty; rows
     that share a doc_id do not remove each other's words; a row without doc_id
@@ -139,9 +139,9 @@ def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
         raise ValueError("window must be an odd number of words, three at least")
     spark = docs.sparkSession
     block, buckets = (window + 1) // 2, keyed.bucket_count(spark)
-    docs = docs.select(F.col("doc_id").cast("long"), "text").repartition(
-        int(spark.conf.get("spark.sql.shuffle.partitions")), "doc_id")
-    known = docs.where("doc_id IS NOT NULL")
+    docs = docs.select("doc_id", "text")
+    # All three uses below plan the same exchange, so Spark shuffles the texts once.
+    known = docs.where("doc_id IS NOT NULL").repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "doc_id")
 
     def answers(packed: DataFrame, match) -> DataFrame:
         rows = packed.groupBy("bucket").applyInArrow(match, FOUND)
@@ -150,7 +150,8 @@ def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
     probes = known.mapInArrow(partial(_probes, block=block, buckets=buckets), keyed.PACKED)
     candidates = known.join(answers(probes, _anchored), "doc_id")
     windows = candidates.mapInArrow(partial(_extensions, block=block, window=window, buckets=buckets), keyed.PACKED)
-    marked = docs.join(answers(windows, _repeated), "doc_id", "left")
+    marked = known.join(answers(windows, _repeated), "doc_id", "left").unionByName(
+        docs.where("doc_id IS NULL").withColumn("found", F.lit(None).cast("array<binary>")))
     return marked.mapInArrow(partial(_cut, window=window), "doc_id long, text string, n_words long, n_removed long")
 
 
