@@ -78,12 +78,16 @@ class Words:
         """The text each word belongs to."""
         return np.repeat(np.arange(len(self.bounds) - 1), self.counts())
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word's bytes."""
+    def prefix_hashes(self) -> tuple[np.ndarray, np.ndarray]:
+        """Arrays p and q such that mix((p[b] - p[a]) * q[a]) is the hash of the bytes from a to b."""
         size = len(self.data)
         prefix = np.zeros(size + 1, np.uint64)
         np.cumsum(_BYTE_VALUES[self.data] * _power_table("up", _BASE, size + 1)[:size], out=prefix[1:])
-        inverse = _power_table("down", pow(_BASE, -1, 2**64), size + 1)
+        return prefix, _power_table("down", pow(_BASE, -1, 2**64), size + 1)
+
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each word's bytes."""
+        prefix, inverse = self.prefix_hashes()
         return mix((prefix[self.ends] - prefix[self.starts]) * inverse[self.starts])
 
     def bytes_at(self, index: np.ndarray) -> list[bytes]:
@@ -94,7 +98,7 @@ class Words:
 
 def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts in a row and the byte position where each begins (nulls are empty)."""
-    texts = texts.cast(pa.large_string()).fill_null("")
+    texts = texts.cast(pa.large_binary()).fill_null(b"")
     _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
     data = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
