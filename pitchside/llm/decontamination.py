@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pitchside.llm import words
 from pitchside.sources.tables import read_table
@@ -95,9 +96,10 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             cleaned = pa.LargeStringArray.from_buffers(len(piece), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(text.data[keep]))
             n_hit = np.diff(np.concatenate([[0], np.cumsum(gone)])[text.bounds])
             items = [sorted({h["item"] for h in own or ()}) for own in hits]
+            others = [n for n in piece.schema.names if n not in ("text", "hits")]
             yield pa.record_batch(
-                [piece.column("doc_id"), cleaned.cast(pa.string()), pa.array(text.counts()), pa.array(n_hit), pa.array(items, pa.list_(pa.string()))],
-                names=["doc_id", "text", "n_words", "n_hit", "items"])
+                [*(piece.column(n) for n in others), cleaned.cast(pa.string()), pa.array(text.counts()), pa.array(n_hit), pa.array(items, pa.list_(pa.string()))],
+                names=[*others, "text", "n_words", "n_hit", "items"])
 
 
 def _blocks(benchmark: DataFrame) -> Iterator[tuple[list[str], list[str | None]]]:
@@ -113,26 +115,27 @@ def _blocks(benchmark: DataFrame) -> Iterator[tuple[list[str], list[str | None]]
 def find_contamination(docs: DataFrame, benchmark: DataFrame, ngram: int = 10) -> DataFrame:
     """Mark and cut benchmark passages in documents.
 
-    ``docs`` has doc_id and text, ``benchmark`` item_id and text.  Returns for
-    each document row: doc_id, text (without the words of any hit), n_words,
-    n_hit (words inside a hit) and items (sorted item ids, as text).  A null
-    text has no words; items without words match nothing; an item without id
+    ``docs`` has text, ``benchmark`` item_id and text.  Returns each row of
+    ``docs`` with its text cut (without the words of any hit) and n_words, n_hit
+    (words inside a hit) and items (sorted item ids, as text), which replace
+    columns of these names.  A null text becomes empty; items without words match nothing; an item without id
     counts as ''.  Repeated rows are kept and judged alike.
     """
     spark = docs.sparkSession
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item"), "text").where("text IS NOT NULL").distinct()
-    marked = docs.select("doc_id", "text", F.lit(None).cast(HITS).alias("hits"))
+    marked = docs.drop("n_words", "n_hit", "items").withColumn("hits", F.lit(None).cast(HITS))
     schema = marked.schema
     for names, texts in _blocks(items):
         shared = spark.sparkContext.broadcast(ItemIndex.build(names, texts, ngram))
         marked = marked.mapInArrow(partial(_scan, shared=shared), schema)
-    id_type = schema["doc_id"].dataType.simpleString()
-    return marked.mapInArrow(_measure, f"doc_id {id_type}, text string, n_words long, n_hit long, items array<string>")
+    others = [f for f in schema if f.name not in ("text", "hits")]
+    result = T.StructType(others).add("text", "string").add("n_words", "long").add("n_hit", "long").add("items", T.ArrayType(T.StringType()))
+    return marked.mapInArrow(_measure, result)
 
 
 def run_decontamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of each document is benchmark text, and a digest of the items it comes from."""
-    found = find_contamination(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+    found = find_contamination(read_table(spark, tables_dir, "documents").select("doc_id", "text"), read_table(spark, tables_dir, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"))

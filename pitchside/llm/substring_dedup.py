@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pitchside.llm import keyed, words
 from pitchside.sources.tables import read_table
@@ -129,8 +130,9 @@ def _cut(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBa
 def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
     """Cut out of each text every word that lies in a run of ``window`` words which a smaller doc_id has too.
 
-    ``docs`` has ``doc_id`` (long) and ``text``.  Returns doc_id, text (what is left,
-    with its white space), n_words and n_removed, one row for each input row.
+    ``docs`` has ``doc_id`` (long) and ``text``.  Returns its rows with the text
+    that is left (with its white space), n_words and n_removed, which replace
+    columns of these names.
     Repeats are judged on the input texts.  A null text counts as empty; rows
     that share a doc_id do not remove each other's words; a row without doc_id
     keeps its text and removes nothing elsewhere.  ``window`` must be odd.
@@ -139,7 +141,7 @@ def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
         raise ValueError("window must be an odd number of words, three at least")
     spark = docs.sparkSession
     block, buckets = (window + 1) // 2, keyed.bucket_count(spark)
-    docs = docs.select("doc_id", "text")
+    docs = docs.drop("found", "n_words", "n_removed")
     # All three uses below plan the same exchange, so Spark shuffles the texts once.
     known = docs.where("doc_id IS NOT NULL").repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "doc_id")
 
@@ -152,11 +154,13 @@ def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
     windows = candidates.mapInArrow(partial(_extensions, block=block, window=window, buckets=buckets), keyed.PACKED)
     marked = known.join(answers(windows, _repeated), "doc_id", "left").unionByName(
         docs.where("doc_id IS NULL").withColumn("found", F.lit(None).cast("array<binary>")))
-    return marked.mapInArrow(partial(_cut, window=window), "doc_id long, text string, n_words long, n_removed long")
+    others = [f for f in marked.schema if f.name not in ("text", "found")]
+    result = T.StructType(others).add("text", "string").add("n_words", "long").add("n_removed", "long")
+    return marked.mapInArrow(partial(_cut, window=window), result)
 
 
 def run_substring_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's words, how many of them an earlier document already has, and a digest of the rest."""
-    left = remove_repeats(read_table(spark, tables_dir, "documents"))
+    left = remove_repeats(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
     kept = F.trim(F.regexp_replace("text", "[\\x20\\x09-\\x0D]+", " "))
     return left.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
