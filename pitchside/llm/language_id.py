@@ -133,11 +133,12 @@ def _softmax(values: np.ndarray) -> np.ndarray:
     return values / values.sum(axis=-1, keepdims=True)
 
 
-def follow_the_leader(rows: list[tuple[np.ndarray, np.ndarray, int]], classes: int, passes: int = 4, rate: float = 0.5,
+def follow_the_leader(rows: list[tuple[np.ndarray, np.ndarray, int]], classes: int, steps: int = 16_000, rate: float = 0.5,
                       smoothing: float = 1.0, lasso: float = 0.02, ridge: float = 0.02) -> np.ndarray:
     """Weights (column, class) of a multinomial logistic regression, from sparse rows (columns, values, class).
 
-    Each coordinate has its own step size.  ``lasso`` keeps a weight at zero
+    Rows are passed over until ``steps`` updates are made.  Each coordinate has
+    its own step size.  ``lasso`` keeps a weight at zero
     until its gradients add up, ``ridge`` holds the others small.
     """
     lead, squares = np.zeros((COLUMNS, classes)), np.zeros((COLUMNS, classes))
@@ -146,7 +147,7 @@ def follow_the_leader(rows: list[tuple[np.ndarray, np.ndarray, int]], classes: i
         return np.where(np.abs(z) <= lasso, 0, (np.sign(z) * lasso - z) / ((smoothing + np.sqrt(n)) / rate + ridge))
 
     order = np.random.default_rng(0)
-    for _ in range(passes):
+    for _ in range(-(-steps // max(len(rows), 1))):
         for k in order.permutation(len(rows)):
             columns, values, label = rows[k]
             z, n = lead[columns], squares[columns]
