@@ -17,4 +17,5 @@ def parse_wall_time(text) -> Column:
     t = F.col(text) if isinstance(text, str) else text
     part = [F.regexp_extract(t, WALL_TIME, i).cast("int") for i in range(1, 7)]
     made = F.try_make_timestamp_ntz(part[0], part[1], part[2], part[3], part[4], part[5].cast("decimal(8,6)"))
-    return F.when(t.rlike(WALL_TIME), made)
+    # A second of 60 would roll over into the next minute.
+    return F.when(t.rlike(WALL_TIME) & (part[5] < 60), made)

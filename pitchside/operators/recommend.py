@@ -104,15 +104,15 @@ def recommend_batch(requests: DataFrame, scored_sites: DataFrame, k: int = 10) -
     """Answer a whole table of requests at once; each equals a single :func:`recommend_by_venue` call.
 
     Requests are first reduced to their distinct criteria, so popular
-    searches are answered once.  Criteria are equi-joined to sites on venue,
-    price and whole-mile distance bucket: a missing venue or price expands to
-    every value the sites hold (small, size-checked dimensions) and a
-    distance limit expands to the buckets below it, so a request only meets
-    the sites of its venue and price inside its radius.  Category and the
-    exact distance are residual predicates, and a row-number filter per
-    criteria keeps the top k (Spark applies that limit per partition before
-    the shuffle).  Answers are joined back to every request with the same
-    criteria, nulls matching nulls.
+    searches are answered once.  Sites lie in cells of one venue, price,
+    category text and whole mile, and only the k best of a cell can be among
+    the k best of a request whose limit covers the whole mile.  A request
+    therefore meets k sites of each cell inside its radius, however many
+    sites the cell holds, and all sites only of the mile in which a
+    fractional limit falls.  Criteria are equi-joined on venue, price and
+    mile: a missing venue or price expands to every value the sites hold, and
+    a distance limit to the miles below it.  Answers are joined back to every
+    request with the same criteria, nulls matching nulls.
     """
     crit_cols = ["venue", "category", "price", "max_miles"]
     sites = scored_sites.select("gmap_id", "nearest_venue", "category", "price", "distance_miles",
@@ -123,25 +123,30 @@ def recommend_batch(requests: DataFrame, scored_sites: DataFrame, k: int = 10) -
     top_bucket = -1 if top_bucket is None else int(top_bucket)
     no_venue = F.col("venue").isNull() | (F.col("venue") == "")
     no_price = F.col("price").isNull() | (F.col("price") == "")
-    # Buckets 0 .. ceil(max_miles) - 1 can hold a distance below max_miles; no limit means every bucket.
-    last = F.when(F.col("max_miles").isNull(), F.lit(top_bucket)) \
-        .otherwise(F.least(F.lit(top_bucket), (F.ceil("max_miles") - 1).cast("int")))
-    buckets = F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
+    # Miles 0 .. floor(max_miles) - 1 lie within the limit altogether; no limit means every mile.
+    whole = F.least(F.lit(top_bucket), F.coalesce(F.floor("max_miles").cast("int") - 1, F.lit(top_bucket)))
+    miles = F.when(whole >= 0, F.sequence(F.lit(0), whole)).otherwise(F.array().cast("array<int>"))
     criteria = (requests.select(*crit_cols).distinct()
                 .withColumn("__v", F.explode(F.when(no_venue, _value_list(venue_values))
                                              .otherwise(F.array(F.col("venue")))))
                 .withColumn("__p", F.explode(F.when(no_price, _value_list(price_values))
-                                             .otherwise(F.array(F.col("price")))))
-                .withColumn("__b", F.explode(buckets)))
-    crit = criteria.select(*[F.col(c).alias(f"__c_{c}") for c in crit_cols], "__v", "__p", "__b")
-    cat, mx = F.col("__c_category"), F.col("__c_max_miles")
-    cond = ((sites["nearest_venue"] == crit["__v"]) & sites["price"].eqNullSafe(crit["__p"])
-            & (sites["__bucket"] == crit["__b"])
-            & (cat.isNull() | (cat == "") | contains_ignore_case(sites["category"], cat))
-            & (mx.isNull() | (sites["distance_miles"] < mx)))
-    matches = crit.join(sites, cond, "inner")
+                                             .otherwise(F.array(F.col("price"))))))
+    by_rating = [F.col("predicted_rating").desc_nulls_last(), F.col("gmap_id").asc()]
+    cell = Window.partitionBy("nearest_venue", "price", "category", "__bucket").orderBy(*by_rating)
+    best = sites.withColumn("__place", F.row_number().over(cell)).where(F.col("__place") <= k).drop("__place")
+
+    def matching(criteria: DataFrame, sites: DataFrame) -> DataFrame:
+        crit = criteria.select(*[F.col(c).alias(f"__c_{c}") for c in crit_cols], "__v", "__p", "__b")
+        cat, mx = F.col("__c_category"), F.col("__c_max_miles")
+        return crit.join(sites, (sites["nearest_venue"] == crit["__v"]) & sites["price"].eqNullSafe(crit["__p"])
+                         & (sites["__bucket"] == crit["__b"])
+                         & (cat.isNull() | (cat == "") | contains_ignore_case(sites["category"], cat))
+                         & (mx.isNull() | (sites["distance_miles"] < mx)))
+
+    edge = criteria.where(F.col("max_miles") > F.floor("max_miles")).withColumn("__b", F.floor("max_miles").cast("int"))
+    matches = matching(criteria.withColumn("__b", F.explode(miles)), best).unionByName(matching(edge, sites))
     part = [F.col(f"__c_{c}") for c in crit_cols]
-    w = Window.partitionBy(*part).orderBy(F.col("predicted_rating").desc_nulls_last(), F.col("gmap_id").asc())
+    w = Window.partitionBy(*part).orderBy(*by_rating)
     answers = (matches.withColumn("rank", F.row_number().over(w).cast("int"))
                .where(F.col("rank") <= k)
                .select(*part, "rank", "gmap_id", "nearest_venue", "distance_miles", "predicted_rating"))

@@ -9,17 +9,23 @@ from pyspark.sql import functions as F
 def sample_n(df: DataFrame, n: int, seed: int) -> DataFrame:
     """Exactly ``n`` rows (all rows if fewer), each drawn at most once, the same for the same seed.
 
-    Every row gets a pseudo-random 64-bit key from a hash of the seed and
-    its own values, and the ``n`` smallest keys win.  The key depends only on
-    the row, never on partitioning or worker count, and the top-n runs as a
-    per-partition partial top-n followed by one small merge.  Exact copies
-    share a key; both are separate rows of the input and are drawn together.
+    Equal rows are counted by a fingerprint of their values and numbered, and
+    every numbered row gets a pseudo-random key from the seed, its fingerprint
+    and its number; the ``n`` smallest keys win.  Copies are thus drawn as
+    independently as other rows, and the draw never depends on partitioning.
+    Only fingerprints are shuffled; the drawn rows are then looked up.
     """
     cols = [F.col(f"`{c}`") for c in df.columns]
-    key = F.xxhash64(F.lit(int(seed)), *cols)
-    return (df.withColumn("__k", key)
-            .orderBy(F.col("__k").asc(), *[c.asc_nulls_first() for c in cols])
-            .limit(n).drop("__k"))
+    prints = df.select(F.struct(F.xxhash64(F.lit(0), *cols), F.xxhash64(F.lit(1), *cols)).alias("__row"))
+    numbered = (prints.groupBy("__row").agg(F.count(F.lit(1)).alias("__n"))
+                .select("__row", F.explode(F.sequence(F.lit(1), F.col("__n"))).alias("__copy")))
+    drawn = (numbered.orderBy(F.xxhash64(F.lit(int(seed)), "__row", "__copy"), "__row", "__copy").limit(n)
+             .groupBy("__row").agg(F.count(F.lit(1)).alias("__times")))
+    # At most n fingerprints; equal rows combine map-side before one of them is repeated as often as it was drawn.
+    found = df.select(F.struct(*cols).alias("__values"), F.struct(
+        F.xxhash64(F.lit(0), *cols), F.xxhash64(F.lit(1), *cols)).alias("__row")).join(F.broadcast(drawn), "__row")
+    one = found.groupBy("__row", "__times").agg(F.first("__values").alias("__values"))
+    return one.select("__values", F.explode(F.sequence(F.lit(1), F.col("__times")))).select("__values.*")
 
 
 def sort_limit(df: DataFrame, n: int, order: list) -> DataFrame:

@@ -72,10 +72,11 @@ def _score_by_join(docs: DataFrame, lexicon: DataFrame, value_col: str, how: str
     """Large lexicon: explode tokens with their predecessor, join the lexicon, regroup per review."""
     work_dir(docs.sparkSession)
     ided = docs.withColumn("__doc", F.monotonically_increasing_id()).checkpoint()
-    toks = word_tokens(F.col(text_col))
-    exploded = ided.select("__doc", F.posexplode(toks).alias("__i", "term"),
-                           toks.alias("__toks"))
-    prev = F.when(F.col("__i") > 0, F.get(F.col("__toks"), F.col("__i") - 1))
+    # Each token with the one before it, paired up once per review.
+    toks = ided.select("__doc", word_tokens(F.col(text_col)).alias("__toks"))
+    pairs = F.arrays_zip(F.col("__toks").alias("term"), F.concat(F.array(F.lit(None).cast("string")), "__toks").alias("__prev"))
+    exploded = toks.select("__doc", F.inline(pairs)).where(F.col("term").isNotNull())
+    prev = F.col("__prev")
     lex = sized_broadcast(lexicon.select("term", F.col(value_col).alias("__v")), LEXICON_BROADCAST_ROWS)
     hits = (exploded.join(lex, "term")
             .select("__doc", (F.col("__v") * F.when(prev.isin(list(NEGATIONS)), F.lit(NEGATION_FACTOR))

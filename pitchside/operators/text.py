@@ -20,8 +20,6 @@ from pitchside.functions.text import adjacent_pairs, term_counts
 from pitchside.session import collect_bounded, work_dir
 
 STOP_WORD_ROWS = 100_000
-# Survivor vocabularies up to this size are inlined for co-occurrence pruning; larger ones are joined.
-INLINE_VOCABULARY_ROWS = 5_000
 
 
 def stop_word_list(stop_words: DataFrame, column: str = "word") -> list[str]:
@@ -78,23 +76,11 @@ def document_term_counts(docs: DataFrame, tokens: Column, keep: list[str]) -> Da
     return counted.select(*keep, F.inline_outer("terms")).where(F.col("term").isNotNull())
 
 
-def _pairs_from(terms: Column, keep_pair) -> Column:
-    """All (a, b) with a < b of a per-document term array, filtered by ``keep_pair``; weight tf_a·tf_b."""
-    n = F.size(terms)
-    idx = F.sequence(F.lit(0), n - 1)
-    nested = F.transform(idx, lambda i: F.transform(
-        F.filter(F.slice(terms, i + 2, F.greatest(n - i - 1, F.lit(0))),
-                 lambda y: keep_pair(F.get(terms, i), y)),
-        lambda y: F.struct(F.least(F.get(terms, i)["term"], y["term"]).alias("word_a"),
-                           F.greatest(F.get(terms, i)["term"], y["term"]).alias("word_b"),
-                           (F.get(terms, i)["tf"] * y["tf"]).alias("w"))))
-    return F.when(n > 1, F.flatten(nested)).otherwise(F.array().cast("array<struct<word_a:string,word_b:string,w:bigint>>"))
-
-
-def _weighted_pairs(docs: DataFrame, terms: Column, keep_pair) -> DataFrame:
-    return (docs.select(F.inline_outer(_pairs_from(terms, keep_pair)))
-            .where(F.col("word_a").isNotNull())
-            .groupBy("word_a", "word_b").agg(F.sum("w").alias("weight")))
+def _weighted_pairs(terms: DataFrame, keep: Column) -> DataFrame:
+    """Σ tf(a)·tf(b) of the word pairs within a document that pass ``keep`` (on columns a.* and b.*)."""
+    return (terms.alias("a").join(terms.alias("b"), (F.col("a.doc") == F.col("b.doc")) & (F.col("a.term") < F.col("b.term")) & keep)
+            .groupBy(F.col("a.term").alias("word_a"), F.col("b.term").alias("word_b"))
+            .agg(F.sum(F.col("a.tf") * F.col("b.tf")).cast("bigint").alias("weight")))
 
 
 def top_cooccurrences(docs: DataFrame, terms_col: str = "terms", k: int = 5, seed_words: int = 30) -> DataFrame:
@@ -106,52 +92,22 @@ def top_cooccurrences(docs: DataFrame, terms_col: str = "terms", k: int = 5, see
     words of largest S give a lower bound T on the k-th best weight; every
     pair of the true top k then has S(a)·S(b) ≥ T², so only words with
     S(w)·max S ≥ T² take part, and only pairs with S(a)·S(b) ≥ T² are
-    emitted.  The whole vocabulary is considered; nothing is capped.
+    emitted, as rows of a join within each document.  The whole vocabulary is
+    considered; nothing is capped.
     """
-    # The term arrays feed four passes; a reliable checkpoint computes them once and cuts the lineage.
+    # The terms feed four passes; a reliable checkpoint computes them once and fixes the document numbers.
     work_dir(docs.sparkSession)
-    docs = docs.select(F.col(terms_col).alias("terms")).checkpoint()
-    sq = (docs.select(F.inline_outer("terms")).where(F.col("term").isNotNull())
-          .groupBy("term").agg(F.sum(F.col("tf") * F.col("tf")).alias("s")))
-    seeds = collect_bounded(sq.orderBy(F.col("s").desc(), F.col("term").asc()).limit(seed_words), seed_words, "seeds")
-    if not seeds:
+    terms = (docs.select(F.monotonically_increasing_id().alias("doc"), F.col(terms_col).alias("terms"))
+             .select("doc", F.inline_outer("terms")).where(F.col("term").isNotNull()).checkpoint())
+    sq = terms.groupBy("term").agg(F.sum(F.col("tf").cast("double") * F.col("tf")).alias("s"))
+    seeds = sq.orderBy(F.col("s").desc(), F.col("term").asc()).limit(seed_words)
+    largest = seeds.agg(F.max("s")).first()[0]
+    if largest is None:
         return docs.sparkSession.createDataFrame([], "rank int, word_a string, word_b string, weight bigint")
-    max_s = float(seeds[0]["s"])
-    seed_terms = [r["term"] for r in seeds]
-    seed_docs = docs.select(F.filter("terms", lambda t: t["term"].isin(seed_terms)).alias("terms"))
-    seed_top = _weighted_pairs(seed_docs, F.col("terms"), lambda x, y: F.lit(True)) \
-        .orderBy(F.col("weight").desc()).limit(k).collect()
-    threshold = float(seed_top[-1]["weight"]) if len(seed_top) >= k else 0.0
-    t2 = threshold * threshold
-    survivors = sq.where(F.col("s") * F.lit(max_s) >= F.lit(t2))
-    inline = survivors.limit(INLINE_VOCABULARY_ROWS + 1).collect()
-    if len(inline) <= INLINE_VOCABULARY_ROWS:
-        # Few survivors: keep them with a hashed IN-set filter per document.  A pair with
-        # S(a)·S(b) >= T² has max(S(a), S(b)) >= T, so pairs are generated only from the
-        # "heavy" words (S >= T) of each document, each pair once.
-        words = [r["term"] for r in inline]
-        heavy = [r["term"] for r in inline if float(r["s"]) >= threshold]
-        kept = docs.select(F.filter("terms", lambda t: t["term"].isin(words)).alias("terms"))
-        staged = kept.withColumn("heavy", F.filter("terms", lambda t: t["term"].isin(heavy)))
-        pairs = (staged.select(F.inline_outer(F.flatten(F.transform("heavy", lambda h: F.transform(
-            F.filter("terms", lambda t: (t["term"] != h["term"]) & (~t["term"].isin(heavy) | (t["term"] > h["term"]))),
-            lambda t: F.struct(F.least(h["term"], t["term"]).alias("word_a"),
-                               F.greatest(h["term"], t["term"]).alias("word_b"),
-                               (h["tf"] * t["tf"]).alias("w")))))))
-                 .where(F.col("word_a").isNotNull())
-                 .groupBy("word_a", "word_b").agg(F.sum("w").alias("weight")))
-        return ranked_top(pairs, k, [F.col("weight").desc(), F.col("word_a").asc(), F.col("word_b").asc()]) \
-            .select("rank", "word_a", "word_b", F.col("weight").cast("bigint"))
-    # Many survivors: document ids numbered over the checkpointed term arrays (their partitions and row order
-    # are fixed, so a retry numbers them the same), a join that attaches S(w) to every term, a regroup per
-    # document, and the pairwise bound S(a)·S(b) >= T².
-    ids = docs.withColumn("doc_id", F.monotonically_increasing_id())
-    joined = ids.select("doc_id", F.inline_outer("terms")).join(survivors, "term")
-    pruned = joined.groupBy("doc_id").agg(F.collect_list(F.struct("term", "tf", "s")).alias("terms"))
-
-    def keep_pair(x, y):
-        return x["s"] * y["s"] >= F.lit(t2)
-
-    pairs = _weighted_pairs(pruned, F.col("terms"), keep_pair)
+    seed_top = _weighted_pairs(terms.join(F.broadcast(seeds), "term"), F.lit(True)).orderBy(F.col("weight").desc()).limit(k).collect()
+    # A little below the bound, so that rounding never excludes a pair that reaches it.
+    bound = float(seed_top[-1]["weight"]) ** 2 * (1 - 1e-9) if len(seed_top) >= k else 0.0
+    survivors = sq.where(F.col("s") * largest >= bound)
+    pairs = _weighted_pairs(terms.join(survivors, "term"), F.col("a.s") * F.col("b.s") >= bound)
     return ranked_top(pairs, k, [F.col("weight").desc(), F.col("word_a").asc(), F.col("word_b").asc()]) \
-        .select("rank", "word_a", "word_b", F.col("weight").cast("bigint"))
+        .select("rank", "word_a", "word_b", "weight")

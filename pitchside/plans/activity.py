@@ -34,7 +34,10 @@ def reviewer_activity(clean_reviews: DataFrame, k: int = TOP_REVIEWERS) -> DataF
 
 
 def venue_rating_trend(sites: DataFrame, clean_reviews: DataFrame, venues: DataFrame) -> DataFrame:
-    """Per venue and month: reviews of its sites, their mean rating, and the change from the previous month."""
+    """Per venue and month: reviews of its sites, their mean rating, and the change from the calendar month before.
+
+    A month whose predecessor has no reviews has no previous mean.
+    """
     month = month_of(utc_date_of_millis("time"))
     per_place = (clean_reviews.where(F.col("gmap_id").isNotNull())
                  .groupBy("gmap_id", month.alias("month"))
@@ -47,7 +50,8 @@ def venue_rating_trend(sites: DataFrame, clean_reviews: DataFrame, venues: DataF
     w = Window.partitionBy("venue").orderBy("month")
     mean = safe_share("rating_sum", F.when(F.col("rated") > 0, F.col("rated")))
     return (monthly.withColumn("mean_rating", mean)
-            .withColumn("previous_mean", F.lag("mean_rating").over(w))
+            .withColumn("previous_mean", F.when(F.lag("month").over(w) == F.add_months("month", -1),
+                                                F.lag("mean_rating").over(w)))
             .withColumn("pct_change", pct_change(F.col("mean_rating"), F.col("previous_mean")))
             .select("venue", "month", "reviews", "mean_rating", "previous_mean", "pct_change"))
 
@@ -82,9 +86,7 @@ m AS (
   WHERE s.nearest_venue IN (SELECT venue FROM venues)
   GROUP BY 1, 2
 )
-SELECT venue, month, reviews, mean_rating, lag(mean_rating) OVER (PARTITION BY venue ORDER BY month) AS previous_mean,
-       CASE WHEN lag(mean_rating) OVER (PARTITION BY venue ORDER BY month) <> 0
-            THEN 100.0 * (mean_rating - lag(mean_rating) OVER (PARTITION BY venue ORDER BY month))
-                 / lag(mean_rating) OVER (PARTITION BY venue ORDER BY month) END AS pct_change
-FROM m
+SELECT m.venue, m.month, m.reviews, m.mean_rating, p.mean_rating AS previous_mean,
+       CASE WHEN p.mean_rating <> 0 THEN 100.0 * (m.mean_rating - p.mean_rating) / p.mean_rating END AS pct_change
+FROM m LEFT JOIN m p ON p.venue = m.venue AND p.month = m.month - INTERVAL 1 MONTH
 """

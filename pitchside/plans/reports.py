@@ -36,13 +36,15 @@ def _stack(parts: list[DataFrame]) -> DataFrame:
 
 
 def state_review_report(reviews: DataFrame, lexicon: DataFrame, stop_words: list[str]) -> DataFrame:
-    """Per state: rows loaded, null and duplicate shares, rating distribution, reply rate, sentiment shares,
+    """Per state: rows loaded, nulls in each column, duplicate share, rating distribution, reply rate, sentiment shares,
     top words and top adjacent word pairs."""
     clean = clean_place_reviews(reviews)
     docs = reviews.select(*REVIEW_FLAT_COLUMNS).distinct()
     with_text = docs.where(F.col("text").isNotNull())
-    loaded = reviews.groupBy("state").agg(F.count(F.lit(1)).alias("n"),
-                                          F.count_if(F.col("text").isNull()).alias("no_text"))
+    loaded = reviews.groupBy("state").agg(F.count(F.lit(1)).alias("n"), F.array(*[
+        F.struct(F.lit(c).alias("item"), F.count_if(F.col(c).isNull()).alias("nulls"))
+        for c in reviews.columns if c != "state"]).alias("columns"))
+    nulls = loaded.select("state", "n", F.inline("columns"))
     per_state_dups = (reviews.groupBy(*reviews.columns).agg(F.count(F.lit(1)).alias("c"))
                       .groupBy("state").agg(F.sum(F.col("c") - 1).alias("surplus")))
     ratings = stats.value_distribution(reviews, "state", "rating")
@@ -55,7 +57,7 @@ def state_review_report(reviews: DataFrame, lexicon: DataFrame, stop_words: list
     return _stack([
         _rows(loaded, "loading", "state", F.lit("rows"), "n"),
         _rows(cleaned, "loading", "state", F.lit("distinct_flat_rows"), "n"),
-        _rows(loaded, "quality", "state", F.lit("null_text_pct"), F.col("no_text") * 100.0 / F.col("n")),
+        _rows(nulls, "quality", "state", F.concat(F.lit("null_"), F.col("item"), F.lit("_pct")), F.col("nulls") * 100.0 / F.col("n")),
         _rows(per_state_dups.join(loaded, "state"), "quality", "state", F.lit("duplicate_pct"),
               F.col("surplus") * 100.0 / F.col("n")),
         _rows(ratings, "ratings", "state", F.concat(F.lit("rating_"), F.col("rating").cast("string")), "pct"),
@@ -67,12 +69,13 @@ def state_review_report(reviews: DataFrame, lexicon: DataFrame, stop_words: list
 
 
 def directory_review_report(reviews: DataFrame, tips: DataFrame, users: DataFrame) -> DataFrame:
-    """Yearly quality counts, star and vote summaries, vote rates, a 20-review sample, tip and sign-up figures."""
+    """Yearly quality counts, star and vote summaries, vote rates, a 20-review sample, tip figures and sign-ups
+    by each calendar part."""
     rollup = quality_rollup(reviews)
     described = stats.describe_numeric(reviews, ["stars", "useful", "funny", "cool"])
     rates = stats.voted_review_rates(reviews)
     sample = sample_n(reviews, 20, 1)
-    signup = stats.date_part_counts(users, "user_id", "member_since").where(F.col("part") == "year")
+    signup = stats.date_part_counts(users, "user_id", "member_since")
     tip_totals = tips.agg(F.count(F.lit(1)).alias("rows"), F.count("text").alias("with_text"),
                           F.sum("compliment_count").alias("compliments"))
     desc_cols = ["count", "mean", "std", "min", "p25", "p50", "p75", "max"]
@@ -82,10 +85,12 @@ def directory_review_report(reviews: DataFrame, tips: DataFrame, users: DataFram
               F.lit("null_text_pct"), "null_text_pct"),
         _rows(rollup, "quality_by_year", F.coalesce(F.col("year").cast("string"), F.lit("all")),
               F.lit("duplicate_pct"), "duplicate_pct"),
-        *[_rows(described, "describe", "column_name", F.lit(c), c) for c in desc_cols],
+        _rows(described.select("column_name", F.inline(F.array(*[
+            F.struct(F.lit(c).alias("item"), F.col(c).cast("double").alias("value")) for c in desc_cols]))),
+            "describe", "column_name", "item", "value"),
         _rows(rates, "voted_share", "vote", F.lit("share"), "share"),
         _rows(sample, "sample", "review_id", F.lit("stars"), "stars", "text"),
-        _rows(signup, "signup_year", "part", "value", "users"),
+        _rows(signup, "signup_parts", "part", "value", "users"),
         _rows(tip_totals, "tips", F.lit("all"), F.lit("rows"), "rows"),
         _rows(tip_totals, "tips", F.lit("all"), F.lit("with_text"), "with_text"),
         _rows(tip_totals, "tips", F.lit("all"), F.lit("compliments"), "compliments"),

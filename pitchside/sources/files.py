@@ -22,7 +22,9 @@ CORRUPT_COLUMN = "_corrupt_record"
 
 
 def _relative_path(path: Column, root_uri: str) -> Column:
+    """A file's path below the root; ``path`` is percent-encoded as Spark reports it, ``root_uri`` is not."""
     prefix = root_uri.rstrip("/") + "/"
+    path = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
     return F.when(F.startswith(path, F.lit(prefix)), F.substring(path, len(prefix) + 1, 1 << 30)).otherwise(path)
 
 
@@ -36,12 +38,13 @@ def read_review_shards(spark: SparkSession, root: str, schema: T.StructType = PL
     """A folder tree of JSON-lines shards as one table: state from the folder, source_file relative to the root.
 
     Only files ending in ``.<extension>`` are read.  Shards are split across
-    tasks like any line-delimited file.
+    tasks like any line-delimited file.  A malformed line fails the job; use
+    :func:`read_review_shards_tolerant` to set such lines aside.
     """
     root_uri = storage.qualify(spark, root)
     df = (spark.read.schema(schema)
           .option("recursiveFileLookup", "true").option("pathGlobFilter", f"*.{extension}")
-          .option("mode", "PERMISSIVE")
+          .option("mode", "FAILFAST")
           .json(root))
     rel = _relative_path(F.col("_metadata.file_path"), root_uri)
     return df.select(*schema.fieldNames(), _state_from_folder(rel, folder_prefix).alias("state"),

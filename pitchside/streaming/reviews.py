@@ -23,7 +23,8 @@ CLEAN_COLUMNS = REVIEW_FLAT_COLUMNS + ["pic_url", "resp_time", "resp_text"]
 
 def review_stream(spark: SparkSession, source_dir: str, schema: T.StructType = PLACE_REVIEWS_SCHEMA,
                   max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", "*.json")
+    """New shards as they land; a malformed line stops the stream instead of counting as an empty review."""
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", "*.json").option("mode", "FAILFAST")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.json(source_dir)

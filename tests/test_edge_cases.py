@@ -284,3 +284,60 @@ def test_hot_keys_are_combined_before_the_shuffle(spark):
         plan = out._jdf.queryExecution().executedPlan().toString()
         assert "partial_" in plan
     assert latest_per_key(df, ["key"], "seq").where("key = 'hot'").first()["seq"] == 2997
+
+
+def test_copies_are_drawn_as_often_as_other_rows(spark):
+    rows = spark.createDataFrame([("a",), ("a",), ("b",)], "v string")
+    drawn = [sampling.sample_n(rows, 1, seed).first()["v"] for seed in range(60)]
+    assert 8 <= drawn.count("b") <= 32  # a third of the draws, not half
+    assert sorted(r["v"] for r in sampling.sample_n(rows, 5, 1).collect()) == ["a", "a", "b"]
+
+
+def test_a_sixtieth_second_is_no_time(spark):
+    from pitchside.functions.time import parse_wall_time
+    texts = spark.createDataFrame([("2020-01-01 00:00:60",), ("2020-01-01 00:00:59",)], "t string")
+    assert [r[0] is None for r in texts.select(parse_wall_time("t")).collect()] == [True, False]
+
+
+def test_cooccurrence_weights_may_be_larger_than_any_integer_product(spark):
+    big = 70_000
+    docs = spark.createDataFrame([([("x", big), ("y", big), ("z", 1)],), ([("x", 2), ("z", 3)],), (None,)],
+                                 "terms array<struct<term: string, tf: bigint>>")
+    top = text.top_cooccurrences(docs, k=2, seed_words=2).collect()
+    assert [tuple(r) for r in top] == [(1, "x", "y", big * big), (2, "x", "z", big + 6)]
+
+
+def test_lexicon_scores_are_the_same_inlined_and_joined(spark, monkeypatch):
+    docs = spark.createDataFrame([("not good good bad",), ("good",), ("never",), ("",), (None,)], "text string")
+    lexicon = spark.createDataFrame([("good", 0.5), ("bad", -0.25)], "term string, polarity double")
+    key = lambda rows: sorted((str(r["text"]), str(r["polarity"])) for r in rows)
+    inlined = key(sentiment.polarity(docs, lexicon).collect())
+    monkeypatch.setattr(sentiment, "INLINE_LEXICON_ROWS", 1)
+    assert key(sentiment.polarity(docs, lexicon).collect()) == inlined
+    assert ("good", "0.5") in inlined
+
+
+def test_batch_answers_equal_single_searches(spark):
+    rng = random.Random(4)
+    sites = spark.createDataFrame(
+        [(f"s{i:03}", rng.choice(["West", "East"]), rng.choice(["Pizza, Bar", "Cafe", None, "50% off"]), rng.choice(["$", None]),
+          rng.randrange(0, 40) / 8, rng.choice([None, 3.5, 4.0, rng.random()])) for i in range(300)],
+        "gmap_id string, nearest_venue string, category string, price string, distance_miles double, predicted_rating double")
+    asked = [(None, None, None, None), ("West", "pizza", "$", 2.5), ("", "%", "", 1.0), ("East", "50%", None, 0.0), ("west", None, None, 5.0),
+             (None, "cafe", "$", 0.3), ("West", None, None, -1.0), ("West", None, None, 2.5)]
+    requests = spark.createDataFrame([(i, *a) for i, a in enumerate(asked)],
+                                     "request_id int, venue string, category string, price string, max_miles double")
+    got = {}
+    for r in recommend.recommend_batch(requests, sites, k=3).orderBy("request_id", "rank").collect():
+        got.setdefault(r["request_id"], []).append(r["gmap_id"])
+    want = {i: [r["gmap_id"] for r in recommend.recommend_by_venue(sites, *a, k=3).collect()] for i, a in enumerate(asked)}
+    assert got == {i: ids for i, ids in want.items() if ids}
+
+
+def test_a_trend_only_compares_adjoining_months(spark):
+    from pitchside.plans.activity import venue_rating_trend
+    day = 86_400_000
+    reviews = spark.createDataFrame([("g", 0, 4), ("g", 31 * day, 2), ("g", 100 * day, 5)], "gmap_id string, time long, rating int")
+    sites = spark.createDataFrame([("g", "West Field")], "gmap_id string, nearest_venue string")
+    trend = venue_rating_trend(sites, reviews, venues_df(spark)).orderBy("month").collect()
+    assert [(r["previous_mean"], r["pct_change"]) for r in trend] == [(None, None), (4.0, -50.0), (None, None)]

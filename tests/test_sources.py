@@ -85,3 +85,15 @@ def test_jdbc_replace_append_and_range_read(spark, df):
     lo, hi = jdbc.column_bounds(spark, url, "t", "id", props)
     ranged = jdbc.read_table_ranges(spark, url, "t", "id", int(lo), int(hi), 3, props)
     assert sorted(r["id"] for r in ranged.collect()) == [1, 2, 3]
+
+
+def test_shards_below_an_odd_folder_name_report_relative_paths_and_bad_lines_fail(spark, tmp_path):
+    folder = tmp_path / "all reviews+é%20x" / "review-New York"
+    folder.mkdir(parents=True)
+    (folder / "1.json").write_text('{"user_id": "1", "rating": 5}\n')
+    root = str(folder.parent)
+    row = files.read_review_shards(spark, root).first()
+    assert (row["source_file"], row["state"], row["rating"]) == ("review-New York/1.json", "New York", 5)
+    (folder / "2.json").write_text('{"user_id": broken\n')
+    with pytest.raises(Exception, match="MALFORMED|Malformed|malformed"):
+        files.read_review_shards(spark, root).collect()
