@@ -21,7 +21,7 @@ from pitchside.operators.dedup import earliest_per_key, latest_per_key, one_per_
 from pitchside.session import fresh_dir, sized_broadcast
 from pitchside.sources import storage
 from pitchside.sources.sinks import publish_key_table, register_table, write_parquet
-from pitchside.sources.tables import Tables
+from pitchside.sources.tables import Tables, table_path
 
 # Business states in scope (two-letter codes).
 KEPT_STATES = ["GA", "MA", "TX", "MO", "CA", "FL", "NY", "NJ", "PA", "WA"]
@@ -118,9 +118,20 @@ def attribute_summary(businesses: DataFrame) -> DataFrame:
 
 
 class DirectoryChain:
-    """The five cleaning jobs, run in order through published key tables under ``root``."""
+    """The five cleaning jobs, each reading the key tables that the jobs before it published under ``root``.
 
-    JOBS = ("business", "reviews", "users", "tips", "checkins")
+    A finished job is not run again unless one of its input tables, or of the
+    jobs it builds on, has changed since.
+    """
+
+    #: Each job with the raw tables it reads and the jobs it needs.
+    JOBS = {
+        "business": (("businesses", "state_fixes"), ()),
+        "reviews": (("biz_reviews",), ("business",)),
+        "users": (("biz_users",), ("reviews",)),
+        "tips": (("biz_tips",), ("business", "reviews")),
+        "checkins": (("biz_checkins",), ("business",)),
+    }
 
     def __init__(self, spark: SparkSession, tables_dir: str, root: str, catalog_prefix: str | None = None):
         """``catalog_prefix``, when given, also names the two key tables in the session catalog
@@ -136,8 +147,22 @@ class DirectoryChain:
     def _marker(self, job: str) -> str:
         return f"{self.root}/_done/{job}"
 
+    def needed(self, job: str) -> list[str]:
+        """A job and all it builds on, in order."""
+        found = {job}
+        for later in reversed(list(self.JOBS)):
+            if later in found:
+                found.update(self.JOBS[later][1])
+        return [j for j in self.JOBS if j in found]
+
+    def _inputs(self, job: str) -> str:
+        """The state of every raw table that a job's result depends on."""
+        tables = [t for j in self.needed(job) for t in self.JOBS[j][0]]
+        return "\n".join(f"{t} {storage.fingerprint(self.spark, table_path(self.tables.tables_dir, t))}" for t in tables)
+
     def done(self, job: str) -> bool:
-        return storage.exists(self.spark, self._marker(job))
+        marker = self._marker(job)
+        return storage.exists(self.spark, marker) and storage.read_text(self.spark, marker) == self._inputs(job)
 
     def read(self, table: str) -> DataFrame:
         return self.spark.read.parquet(self.path(table))
@@ -168,16 +193,17 @@ class DirectoryChain:
         write_parquet(clean_checkins(self.tables.biz_checkins, self.read("business_keys")), self.path("checkins"))
 
     def run(self, until: str | None = None, stop_after: str | None = None) -> None:
-        """Run unfinished jobs in order, up to and including ``until``.
+        """Run unfinished jobs in order: all of them, or only ``until`` and what it needs.
 
         ``stop_after`` ends the run after that job, as if the process had
         stopped there; a later call resumes with the next job.
         """
-        for job in self.JOBS:
+        for job in self.needed(until) if until else self.JOBS:
             if not self.done(job):
+                inputs = self._inputs(job)
                 getattr(self, f"run_{job}")()
-                storage.touch(self.spark, self._marker(job))
-            if job == until or job == stop_after:
+                storage.write_text(self.spark, self._marker(job), inputs)
+            if job == stop_after:
                 return
 
     def counts(self) -> DataFrame:
@@ -192,7 +218,7 @@ class DirectoryChain:
 
 
 def _chain(spark: SparkSession, tables_dir: str, until: str) -> DirectoryChain:
-    chain = DirectoryChain(spark, tables_dir, fresh_dir(spark, "directory"))
+    chain = DirectoryChain(spark, tables_dir, fresh_dir(spark, "directory"), catalog_prefix="directory")
     chain.run(until=until)
     return chain
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 
@@ -54,6 +56,16 @@ def list_files(spark: SparkSession, root: str, recursive: bool = True) -> list[s
     return out
 
 
+def fingerprint(spark: SparkSession, root: str) -> str:
+    """A text that changes when a file below ``root`` is added, removed or written again."""
+    fs, p = _fs_path(spark, root)
+    it, found = fs.listFiles(p, True), []
+    while it.hasNext():
+        status = it.next()
+        found.append(f"{status.getPath().toString()} {status.getLen()} {status.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()
+
+
 def list_dirs(spark: SparkSession, root: str) -> list[str]:
     fs, p = _fs_path(spark, root)
     if not fs.exists(p):

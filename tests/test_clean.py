@@ -50,3 +50,31 @@ def test_sites_store_merge_equals_one_clean_and_repeats_are_no_ops(spark, small_
     got = oracle.spark_rows(store.sites())[1]
     want = oracle.spark_rows(sites.sites_frame(spark, small_dir))[1]
     assert oracle.same_rows(got, want)
+
+
+def test_only_needed_directory_jobs_run_and_changed_input_runs_them_again(spark, tmp_path):
+    tables = str(tmp_path / "tables")
+    business = spark.createDataFrame(
+        [("b1", "GA", None, 1)], "business_id string, state string, attributes map<string,string>, seq long")
+    checkins = spark.createDataFrame([("b1", "2020-01-01 00:00:00"), ("b2", "2020-01-01 00:00:00")], "business_id string, date string")
+    runs = []
+
+    class Recorded(DirectoryChain):
+        def run_business(self):
+            runs.append("business")
+            business.select("business_id").write.mode("overwrite").parquet(self.path("business_keys"))
+
+        def run_checkins(self):
+            runs.append("checkins")
+            super().run_checkins()
+
+    for name, df in (("businesses", business), ("state_fixes", business), ("biz_checkins", checkins)):
+        df.write.parquet(f"{tables}/{name}.parquet")
+    chain = Recorded(spark, tables, str(tmp_path / "out"))
+    chain.run(until="checkins")
+    chain.run(until="checkins")
+    assert runs == ["business", "checkins"]
+    assert chain.read("checkins").count() == 1
+    checkins.union(checkins.limit(1)).write.mode("overwrite").parquet(f"{tables}/biz_checkins.parquet")
+    chain.run(until="checkins")
+    assert runs == ["business", "checkins", "checkins"]
