@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pitchside.operators import recommend
 from pitchside.plans.sites import ETL_SITES_SQL as ETL_SITES_SQL_REF
-from pitchside.plans.sites import SCORE_SITES_SQL, reused_sites, scored_sites_frame, sites_frame
+from pitchside.plans.sites import SCORE_SITES_SQL, reused_sites, scored_sites, sites_frame
 from pitchside.session import collect_bounded
 from pitchside.sources.tables import Tables
 
@@ -26,7 +26,7 @@ def _first_venue(spark: SparkSession, tables_dir: str):
 def run_recommend_by_venue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten best cheap restaurants under five miles from the first venue."""
     venue = _first_venue(spark, tables_dir)
-    top = recommend.recommend_by_venue(scored_sites_frame(spark, tables_dir), venue["venue"], DEFAULT_CATEGORY,
+    top = recommend.recommend_by_venue(scored_sites(spark, tables_dir), venue["venue"], DEFAULT_CATEGORY,
                                        DEFAULT_PRICE, DEFAULT_MAX_MILES, k=10)
     return top.select("rank", "gmap_id", "name", "category", "price", "distance_miles", "avg_rating",
                       "predicted_rating")
@@ -35,7 +35,7 @@ def run_recommend_by_venue(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_recommend_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stored search request answered with its ten best places."""
     requests = Tables(spark, tables_dir).search_requests
-    return recommend.recommend_batch(requests, scored_sites_frame(spark, tables_dir), k=10)
+    return recommend.recommend_batch(requests, scored_sites(spark, tables_dir), k=10)
 
 
 def run_recommend_by_radius(spark: SparkSession, tables_dir: str) -> DataFrame:

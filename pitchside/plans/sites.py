@@ -14,7 +14,7 @@ from pitchside.operators.dedup import latest_per_key
 from pitchside.session import collect_bounded, fresh_dir, work_dir
 from pitchside.sources import storage
 from pitchside.sources.sinks import write_parquet, write_table_and_read
-from pitchside.sources.tables import Tables
+from pitchside.sources.tables import Tables, table_path
 
 SITE_COLUMNS = ["gmap_id", "name", "address", "description", "latitude", "longitude", "category",
                 "avg_rating", "num_of_reviews", "price", "url", "nearest_venue", "distance_miles"]
@@ -86,23 +86,29 @@ def run_evaluate_rating_model(spark: SparkSession, tables_dir: str) -> DataFrame
     return rating.evaluate_rating_model(sites, rating.fit_rating_model(sites))
 
 
-def scored_sites_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sites with adjusted and predicted ratings; the model is fitted once on the training rows."""
-    sites = reused_sites(spark, tables_dir)
-    return rating.score_sites(sites, rating.fit_rating_model(sites))
+def scored_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored table of sites with adjusted and predicted ratings.
+
+    It is written once for each state of the raw places and venues, with the
+    model's test error beside it; searches read it and fit nothing.
+    """
+    state = [storage.fingerprint(spark, table_path(tables_dir, t)) for t in ("place_sites", "venues")]
+    folder = f"{work_dir(spark)}/scored_sites/{'-'.join(s[:16] for s in state)}"
+    if not storage.exists(spark, folder):
+        sites = reused_sites(spark, tables_dir)
+        model = rating.fit_rating_model(sites)
+        draft = fresh_dir(spark, "scored_sites_draft")
+        write_parquet(rating.score_sites(sites, model), f"{draft}/sites")
+        write_parquet(rating.evaluate_rating_model(sites, model), f"{draft}/test_error")
+        storage.move_into(spark, draft, folder)
+    return spark.read.parquet(f"{folder}/sites")
 
 
 def run_score_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score every site, report the test error, and write the scored sites table."""
-    sites = reused_sites(spark, tables_dir)
-    model = rating.fit_rating_model(sites)
-    scored = rating.score_sites(sites, model).select(
+    """Score every site and write the scored sites table, with the test error beside it."""
+    return scored_sites(spark, tables_dir).select(
         "gmap_id", "nearest_venue", "distance_miles", "avg_rating", "num_of_reviews",
         "adjusted_rating", "predicted_rating")
-    folder = fresh_dir(spark, "scored_sites")
-    stored = write_table_and_read(spark, scored, f"{folder}/sites")
-    write_table_and_read(spark, rating.evaluate_rating_model(sites, model), f"{folder}/test_error")
-    return stored
 
 
 # Reference SQL (DuckDB dialect) stating what the jobs above return; the tests
