@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def row_fingerprint(columns: list[str]) -> Column:
+    """A 256-bit fingerprint of a row's values, nulls included; equal for equal rows only."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*[F.col(f"`{c}`") for c in columns])), 256))
+
+
 def latest_per_key(df: DataFrame, keys: list[str], order_col: str, columns: list[str] | None = None) -> DataFrame:
     """Keep, per key, the row with the highest ``order_col``.
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitchside.operators.dedup import row_fingerprint
+
 
 def sample_n(df: DataFrame, n: int, seed: int) -> DataFrame:
     """Exactly ``n`` rows (all rows if fewer), each drawn at most once, the same for the same seed.
@@ -15,15 +17,14 @@ def sample_n(df: DataFrame, n: int, seed: int) -> DataFrame:
     independently as other rows, and the draw never depends on partitioning.
     Only fingerprints are shuffled; the drawn rows are then looked up.
     """
-    cols = [F.col(f"`{c}`") for c in df.columns]
-    prints = df.select(F.struct(F.xxhash64(F.lit(0), *cols), F.xxhash64(F.lit(1), *cols)).alias("__row"))
-    numbered = (prints.groupBy("__row").agg(F.count(F.lit(1)).alias("__n"))
+    row = row_fingerprint(df.columns).alias("__row")
+    numbered = (df.select(row).groupBy("__row").agg(F.count(F.lit(1)).alias("__n"))
                 .select("__row", F.explode(F.sequence(F.lit(1), F.col("__n"))).alias("__copy")))
     drawn = (numbered.orderBy(F.xxhash64(F.lit(int(seed)), "__row", "__copy"), "__row", "__copy").limit(n)
              .groupBy("__row").agg(F.count(F.lit(1)).alias("__times")))
     # At most n fingerprints; equal rows combine map-side before one of them is repeated as often as it was drawn.
-    found = df.select(F.struct(*cols).alias("__values"), F.struct(
-        F.xxhash64(F.lit(0), *cols), F.xxhash64(F.lit(1), *cols)).alias("__row")).join(F.broadcast(drawn), "__row")
+    values = F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("__values")
+    found = df.select(values, row).join(F.broadcast(drawn), "__row")
     one = found.groupBy("__row", "__times").agg(F.first("__values").alias("__values"))
     return one.select("__values", F.explode(F.sequence(F.lit(1), F.col("__times")))).select("__values.*")
 

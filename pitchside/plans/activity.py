@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pitchside.functions.numeric import safe_share
 from pitchside.operators.kpi import pct_change
 from pitchside.operators.stats import month_of, utc_date_of_millis
-from pitchside.plans.place_reviews import CLEAN_REVIEWS_SQL, clean_reviews_frame
+from pitchside.plans.place_reviews import CLEAN_REVIEWS_SQL, clean_reviews_frame, site_reviews
 from pitchside.plans.sites import ETL_SITES_SQL, sites_frame
 from pitchside.session import sized_broadcast
 from pitchside.sources.tables import Tables
@@ -61,8 +61,8 @@ def run_reviewer_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_venue_rating_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return venue_rating_trend(sites_frame(spark, tables_dir), clean_reviews_frame(spark, tables_dir),
-                              Tables(spark, tables_dir).venues)
+    t, sites = Tables(spark, tables_dir), sites_frame(spark, tables_dir)
+    return venue_rating_trend(sites, site_reviews(t.place_reviews, sites), t.venues)
 
 
 # ---- reference SQL (DuckDB dialect) -----------------------------------------------------------------------------------

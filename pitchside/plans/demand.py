@@ -12,7 +12,7 @@ from pitchside.operators.neighbours import nearest_alike
 from pitchside.operators.recommend import recommend_batch
 from pitchside.operators.stats import utc_date_of_millis
 from pitchside.operators.text import ranked_top, stop_word_list
-from pitchside.plans.place_reviews import clean_reviews_frame
+from pitchside.plans.place_reviews import site_reviews
 from pitchside.plans.sites import scored_sites, sites_frame
 from pitchside.sources.tables import REVIEW_FLAT_COLUMNS, Tables
 
@@ -71,9 +71,9 @@ def category_trends(sites: DataFrame, labels: DataFrame, reviews: DataFrame) ->
 
 
 def run_category_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
-    latest = latest_per_key(Tables(spark, tables_dir).place_sites.select("gmap_id", "seq", "category"), ["gmap_id"], "seq")
-    return category_trends(sites_frame(spark, tables_dir), latest.select("gmap_id", F.col("category").alias("labels")),
-                           clean_reviews_frame(spark, tables_dir))
+    t, sites = Tables(spark, tables_dir), sites_frame(spark, tables_dir)
+    latest = latest_per_key(t.place_sites.select("gmap_id", "seq", "category"), ["gmap_id"], "seq")
+    return category_trends(sites, latest.select("gmap_id", F.col("category").alias("labels")), site_reviews(t.place_reviews, sites))
 
 
 def search_demand_gaps(requests: DataFrame, scored: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pitchside.functions.nested import first_picture_url, response_fields
 from pitchside.functions.numeric import safe_share
 from pitchside.operators import profile, stats
+from pitchside.operators.dedup import row_fingerprint
 from pitchside.plans.sites import ETL_SITES_SQL, sites_frame
 from pitchside.session import fresh_dir
 from pitchside.sources.sinks import write_table_and_read
@@ -37,18 +38,17 @@ def fill_missing_text(reviews: DataFrame, placeholder: str = MISSING_TEXT_PLACEH
                           fill.alias("filled"))
 
 
-def per_place_review_stats(clean_reviews: DataFrame) -> DataFrame:
+def per_place_review_stats(reviews: DataFrame) -> DataFrame:
     """Per gmap_id: reviews, rated reviews, rating sum, replies and negative reviews (map-side combined)."""
-    return (clean_reviews.where(F.col("gmap_id").isNotNull())
-            .groupBy("gmap_id")
+    return (reviews.groupBy("gmap_id")
             .agg(F.count(F.lit(1)).alias("reviews"), F.count("rating").alias("rated"),
-                 F.sum("rating").alias("rating_sum"), F.count("resp_text").alias("replied"),
+                 F.sum("rating").alias("rating_sum"), F.count_if("replied").alias("replied"),
                  F.count_if(F.col("rating") <= NEGATIVE_MAX_RATING).alias("negative")))
 
 
-def venue_review_summary(sites: DataFrame, clean_reviews: DataFrame, venues: DataFrame) -> DataFrame:
+def venue_review_summary(sites: DataFrame, reviews_of_sites: DataFrame, venues: DataFrame) -> DataFrame:
     """Per venue: sites, their reviews, mean rating, reply share and negative share."""
-    place = per_place_review_stats(clean_reviews)
+    place = per_place_review_stats(reviews_of_sites)
     site_stats = (sites.select("gmap_id", "nearest_venue").join(place, "gmap_id", "left")
                   .groupBy("nearest_venue")
                   .agg(F.count(F.lit(1)).alias("sites"), F.sum("reviews").alias("reviews"),
@@ -64,9 +64,9 @@ def venue_review_summary(sites: DataFrame, clean_reviews: DataFrame, venues: Dat
         safe_share("negative", F.when(F.col("rated") > 0, F.col("rated"))).alias("negative_share"))
 
 
-def place_rating_drift(sites: DataFrame, clean_reviews: DataFrame) -> DataFrame:
+def place_rating_drift(sites: DataFrame, reviews_of_sites: DataFrame) -> DataFrame:
     """Listed rating and review count against the reviews present for each site."""
-    place = per_place_review_stats(clean_reviews)
+    place = per_place_review_stats(reviews_of_sites)
     j = sites.select("gmap_id", "avg_rating", "num_of_reviews").join(place, "gmap_id", "left")
     reviews = F.coalesce(F.col("reviews"), F.lit(0)).cast("bigint")
     rated = F.coalesce(F.col("rated"), F.lit(0)).cast("bigint")
@@ -123,6 +123,19 @@ def quality_rollup(reviews: DataFrame) -> DataFrame:
         .withColumn("duplicate_pct", F.coalesce(F.lit(100.0) * safe_share("duplicate_ids", "clean_rows"), F.lit(0.0)))
 
 
+def site_reviews(reviews: DataFrame, sites: DataFrame) -> DataFrame:
+    """The distinct reviews of given sites, without their text.
+
+    Reviews of other places are dropped first, and copies are told by a
+    fingerprint of the whole flat row, so no review text is shuffled.
+    ``replied`` is true where the owner wrote an answer.
+    """
+    facts = ["gmap_id", "state", "user_id", "time", "rating"]
+    flat = flatten_reviews(reviews).join(sites.select("gmap_id"), "gmap_id", "left_semi")
+    return (flat.select(*facts, F.col("resp_text").isNotNull().alias("replied"), row_fingerprint(CLEAN_REVIEW_COLUMNS).alias("fingerprint"))
+            .distinct().drop("fingerprint"))
+
+
 def clean_reviews_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_place_reviews(Tables(spark, tables_dir).place_reviews)
 
@@ -201,11 +214,13 @@ def run_response_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_venue_review_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return venue_review_summary(sites_frame(spark, tables_dir), clean_reviews_frame(spark, tables_dir), t.venues)
+    sites = sites_frame(spark, tables_dir)
+    return venue_review_summary(sites, site_reviews(t.place_reviews, sites), t.venues)
 
 
 def run_place_rating_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return place_rating_drift(sites_frame(spark, tables_dir), clean_reviews_frame(spark, tables_dir))
+    sites = sites_frame(spark, tables_dir)
+    return place_rating_drift(sites, site_reviews(Tables(spark, tables_dir).place_reviews, sites))
 
 
 def run_schema_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pitchside.operators.dedup import row_fingerprint
 from pitchside.operators.stats import month_of, utc_date_of_millis
 from pitchside.plans.place_reviews import flatten_reviews
 from pitchside.sources import storage
@@ -61,11 +62,6 @@ def latest_result(spark: SparkSession, result_dir: str, schema: str) -> DataFram
     return spark.read.parquet(committed[-1])
 
 
-def row_fingerprint(columns: list[str]):
-    """A 256-bit fingerprint of a row's values (nulls included), used as the streaming dedup key."""
-    return F.unhex(F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns])), 256))
-
-
 def run_clean_reviews_stream(spark: SparkSession, source_dir: str, checkpoint_dir: str, output_dir: str) -> None:
     """Flatten newly landed shards and append each review not seen before to the cleaned table.
 
