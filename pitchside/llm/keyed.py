@@ -17,15 +17,15 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 
 # Keys gathered by a task before it sends a row to each bucket.
-FLUSH_KEYS = 1 << 22
+FLUSH_KEYS = 1 << 20
 
 PACKED = "bucket int, keys binary, owners binary, marks binary"
 PACKED_ARROW = pa.schema([("bucket", pa.int32()), ("keys", pa.binary()), ("owners", pa.binary()), ("marks", pa.binary())])
 
 
 def bucket_count(spark: SparkSession) -> int:
-    """Buckets to spread keys over: four for each shuffle partition, so that partitions come out even."""
-    return min(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), 1 << 16)
+    """Buckets to spread keys over: four for each shuffle partition, so that partitions come out even, and 256 at least."""
+    return min(max(256, 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))), 1 << 16)
 
 
 def pack_integers(values: np.ndarray) -> bytes:
@@ -40,7 +40,7 @@ def unpack_integers(data: bytes) -> np.ndarray:
 
 
 def packed_rows(parts: Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]], buckets: int) -> Iterator[pa.RecordBatch]:
-    """Pack (keys, owners, marks) parts into one row a bucket, a few million keys at a time."""
+    """Pack (keys, owners, marks) parts into one row a bucket, about a million keys at a time."""
     held, size = [], 0
     for part in parts:
         held.append(part)
