@@ -39,6 +39,8 @@ SHARD_BYTES = 64 << 20
 # Stands for a missing document id.
 NO_ID = -(2**63)
 
+SHARDS = "shard string, records long, tokens long, width int"
+
 _MASK = 0xA282EAD8
 
 
@@ -95,7 +97,7 @@ def _write(batches: Iterator[pa.RecordBatch], folder: str, definition, end_id: i
     width = 2 if max(encoder.size, end_id + 1) <= 1 << 16 else 4
     part, done, writer = TaskContext.get().partitionId(), [], None
     for batch in batches:
-        for piece in words.slices(batch):
+        for piece in words.slices(batch, limit=tokens.SLICE_BYTES):
             ids, bounds = encoder.encode(piece.column("text"))
             ids = ids.astype(f"<u{width}")
             end = np.array([end_id], ids.dtype)
@@ -109,8 +111,8 @@ def _write(batches: Iterator[pa.RecordBatch], folder: str, definition, end_id: i
     if writer is not None:
         done.append(writer.close())
     names, records, counts = zip(*done) if done else ((), (), ())
-    yield pa.record_batch([pa.array(names, pa.string()), pa.array(records, pa.int64()), pa.array(counts, pa.int64())],
-                          names=["shard", "records", "tokens"])
+    yield pa.record_batch([pa.array(names, pa.string()), pa.array(records, pa.int64()), pa.array(counts, pa.int64()),
+                           pa.array([width] * len(done), pa.int32())], names=["shard", "records", "tokens", "width"])
 
 
 def write_records(docs: DataFrame, folder: str, end_id: int, definition: str | None = None) -> DataFrame:
@@ -120,7 +122,7 @@ def write_records(docs: DataFrame, folder: str, end_id: int, definition: str | N
     as a path or URI.  ``end_id`` is appended to every document; a null text is
     empty otherwise, and rows without doc_id come first.  Rows with equal ids
     are ordered by a hash of their text.  Returns the shards with their record
-    and token counts, in order.
+    and token counts and the bytes of an id, in order.
     """
     spark = docs.sparkSession
     files, root = fs.FileSystem.from_uri(folder)
@@ -129,36 +131,53 @@ def write_records(docs: DataFrame, folder: str, end_id: int, definition: str | N
     ordered = (docs.select(F.col("doc_id").cast("long"), "text")
                .repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), "doc_id")
                .sortWithinPartitions("doc_id", F.xxhash64("text")))
-    written = ordered.mapInArrow(partial(_write, folder=folder, definition=shared, end_id=end_id), "shard string, records long, tokens long")
+    written = ordered.mapInArrow(partial(_write, folder=folder, definition=shared, end_id=end_id), SHARDS)
     # One row for each 64 MB of tokens.
-    return spark.createDataFrame(sorted(written.collect()), "shard string, records long, tokens long")
+    return spark.createDataFrame(sorted(written.collect()), SHARDS)
+
+
+def parse_payload(payload: bytes, width: int) -> tuple[int | None, np.ndarray]:
+    """A record's document id and token ids."""
+    doc_id = struct.unpack("<q", payload[:8])[0]
+    return None if doc_id == NO_ID else doc_id, np.frombuffer(payload[8:], f"<u{width}")
+
+
+def read_shuffled(folder: str, shard: str, seed: int) -> Iterator[tuple[int | None, np.ndarray]]:
+    """All records of a shard in random order: its index says where each one lies."""
+    files, root = fs.FileSystem.from_uri(folder)
+    with files.open_input_file(f"{root}/{shard}.idx") as file:
+        index = file.read()
+    width, table = struct.unpack("<Q", index[:8])[0], np.frombuffer(index[8:], "<u8").reshape(-1, 3)
+    with files.open_input_file(f"{root}/{shard}.rec") as file:
+        for row in np.random.default_rng(seed).permutation(len(table)):
+            offset, length, _ = table[row].tolist()
+            yield parse_payload(read_record(file.read_at(length, offset), 0), width)
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for shard, content, index, start in zip(*(batch.column(c) for c in ("shard", "content", "index", "start"))):
-            content, index, start = memoryview(content.as_buffer()), index.as_buffer().to_pybytes(), start.as_py()
-            width, table = struct.unpack("<Q", index[:8])[0], np.frombuffer(index[8:], "<u8").reshape(-1, 3)
-            starts = start + np.concatenate([[0], np.cumsum(table[:, 2].astype(np.int64))])
-            for begin in range(0, len(table), 1000):
-                rows = table[begin:begin + 1000]
-                payloads = [read_record(content, offset) for offset in rows[:, 0].tolist()]
-                ids = [struct.unpack("<q", p[:8])[0] for p in payloads]
-                sequences = [np.frombuffer(p[8:], f"<u{width}").astype("<u4").tobytes() for p in payloads]
-                yield pa.record_batch([
-                    pa.array([None if i == NO_ID else i for i in ids], pa.int64()),
-                    pa.array(starts[begin:begin + len(rows)]), pa.array([len(s) // 4 for s in sequences], pa.int64()),
-                    pa.array(sequences, pa.binary())], names=["doc_id", "start", "n_tokens", "ids"])
+        for content, width, start in zip(*(batch.column(c) for c in ("content", "width", "start"))):
+            content, width, start, offset = memoryview(content.as_buffer()), width.as_py(), start.as_py(), 0
+            while offset < len(content):
+                rows = []
+                while offset < len(content) and len(rows) < 1000:
+                    payload = read_record(content, offset)
+                    offset += len(payload) + 16
+                    doc_id, ids = parse_payload(payload, width)
+                    rows.append((doc_id, start, len(ids), ids.astype("<u4").tobytes()))
+                    start += len(ids)
+                yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
+                                      names=["doc_id", "start", "n_tokens", "ids"])
 
 
 def read_records(spark: SparkSession, folder: str, shards: DataFrame) -> DataFrame:
     """Read shards back: doc_id, start (tokens of all records before), n_tokens and ids (little-endian uint32)."""
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    shards = shards.withColumn("start", F.coalesce(F.sum("tokens").over(before), F.lit(0)))
-    name = F.regexp_extract("path", r"([^/]+)\.(rec|idx)$", 1).alias("shard")
-    files = lambda kind: spark.read.format("binaryFile").option("pathGlobFilter", f"*.{kind}").load(folder)
-    records = files("rec").select(name, "content").join(files("idx").select(name, F.col("content").alias("index")), "shard")
-    return records.join(shards.select("shard", "start"), "shard").mapInArrow(_read, "doc_id long, start long, n_tokens long, ids binary")
+    placed = shards.select("shard", "width", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("start"))
+    records = (spark.read.format("binaryFile").option("pathGlobFilter", "*.rec").load(folder)
+               .select(F.regexp_extract("path", r"([^/]+)\.rec$", 1).alias("shard"), "content"))
+    # One short row for each shard of up to 64 MB, so the files stay where they are read.
+    return records.join(F.broadcast(placed), "shard").mapInArrow(_read, "doc_id long, start long, n_tokens long, ids binary")
 
 
 def run_sequence_records(spark: SparkSession, tables_dir: str) -> DataFrame:
