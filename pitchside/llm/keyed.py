@@ -16,6 +16,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
+from pitchside.llm.words import release_memory
+
 # Keys gathered by a task before it sends a row to each bucket.
 FLUSH_KEYS = 1 << 20
 
@@ -70,6 +72,7 @@ def _packed(parts: list, buckets: int) -> pa.RecordBatch:
 
 def unpack(table: pa.Table, dtype=np.uint64) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All keys, owners and marks of one bucket."""
+    release_memory()
     keys = [np.frombuffer(x, dtype) for x in table.column("keys").to_pylist()]
     owners = [unpack_integers(x) for x in table.column("owners").to_pylist()]
     marks = [np.unpackbits(np.frombuffer(x, np.uint8), count=len(k)) for x, k in zip(table.column("marks").to_pylist(), keys)]

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pitchside.llm import tokens, words
 from pitchside.sources.tables import read_table
 
-BLOCK_TOKENS = 1 << 24
+BLOCK_TOKENS = 1 << 22
 # Lengths are rounded up to so many classes for the linear program.
 CLASSES = 128
 
@@ -188,7 +188,7 @@ def _pack(batches: Iterator[pa.RecordBatch], definition, end_id: int, size: int)
     def blocks():
         held, total = [], 0
         for batch in batches:
-            for piece in words.slices(batch):
+            for piece in words.slices(batch, limit=tokens.SLICE_BYTES):
                 ids, bounds = encoder.encode(piece.column("text"))
                 # Every document's end id goes in front of where the next begins.
                 held.append((piece.column("doc_id"), np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1))
@@ -214,6 +214,8 @@ def _pack(batches: Iterator[pa.RecordBatch], definition, end_id: int, size: int)
                 pa.array([ids[f:f + n].astype("<u4").tobytes() for f, n in zip(first.tolist(), length.tolist())], pa.binary()),
             ], names=["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"])
         sequence_base += int(placed[:, 3].max()) + 1
+        del ids, counts, placed
+        words.release_memory()
 
 
 def pack_documents(docs: DataFrame, end_id: int, sequence_tokens: int = 2048, definition: str | None = None) -> DataFrame:

@@ -17,7 +17,9 @@ import pyarrow as pa
 from pitchside.llm import words
 
 # Distinct pieces remembered by a task; beyond it the memory starts anew.
-REMEMBERED = 1_500_000
+REMEMBERED = 1_000_000
+# Bytes of text to encode at once: more than other operators take, since equal words then meet more often.
+SLICE_BYTES = 1 << 20
 # Pieces encoded in one string.
 JOINED = 500
 
@@ -126,10 +128,12 @@ class TokenEncoder:
             self._forget()
         at = np.minimum(np.searchsorted(self._keys, keys), max(len(self._keys) - 1, 0))
         new = np.flatnonzero(self._keys[at] != keys) if len(self._keys) else np.arange(len(keys))
+        new = new[np.argsort(keys[new])]
         if len(new):
             example = np.zeros(len(keys), np.int64)
             example[codes[::-1]] = np.arange(len(codes))[::-1]
             self._encode_new(pieces, example[new])
+            # Two sorted runs, which a stable sort merges in one pass.
             merged = np.concatenate([self._keys, keys[new]])
             order = np.argsort(merged, kind="stable")
             self._keys, self._first, self._length = merged[order], self._first[order], self._length[order]

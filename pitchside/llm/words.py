@@ -9,6 +9,7 @@ over 2^64.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -16,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 
 # Bytes of texts handled at once; one longer text is a slice of its own.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 19
 
 _SPACES = [0x20, *range(0x09, 0x0E)]
 _RNG = np.random.default_rng(20240607)
@@ -38,6 +39,20 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A"):ord("Z") + 1] += 32
 
 
+_trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system.
+
+    Python workers outlive their tasks and share an executor's memory limit;
+    without this, idle ones would hold on to the most they ever used.
+    """
+    pa.default_memory_pool().release_unused()
+    if _trim is not None:
+        _trim(0)
+
+
 def _power_table(name: str, base: int, size: int) -> np.ndarray:
     table = _powers.get(name)
     if table is None or len(table) < size:
@@ -166,3 +181,4 @@ def slices(batch: pa.RecordBatch, column: str = "text", limit: int = SLICE_BYTES
         end = max(begin + 1, int(np.searchsorted(offsets, offsets[begin] + limit, "right")) - 1)
         yield batch.slice(begin, end - begin)
         begin = end
+    release_memory()
