@@ -45,6 +45,15 @@ def test_pair_probabilities_add_up_to_one(spark):
     assert total == pytest.approx(np.ones(size), abs=1e-6)
 
 
+def test_a_small_language_has_its_own_words_and_pairs(spark):
+    rows = [(i, " ".join(f"en{k}" for k in range(50)), "en", "x", 1) for i in range(200)]
+    rows += [(1000 + i, " ".join(f"{lang or 'none'}{k}" for k in range(50)), lang, "x", 1) for i in range(2) for lang in ("fr", None)]
+    model = perplexity.train_pair_model(samples.frame(spark, rows), word_share=0.01, pair_share=0.01)
+    assert len(model.vocabulary) == 150
+    # Each language's 49 neighbours and the word that opens its texts.
+    assert len(model.pairs) == 150
+
+
 def test_odd_wording_is_rejected_and_clean_text_kept(spark):
     junk = [(5000 + i, " ".join(f"q{i}z{k}" for k in range(60)), "en", "x", 1) for i in range(4)]
     judged = {r["doc_id"]: r for r in perplexity.judge_quality(samples.frame(spark, [*ROWS, *junk])).collect()}
