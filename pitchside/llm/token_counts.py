@@ -32,12 +32,14 @@ LONGEST_WORD = 100
 class PieceAutomaton:
     """Counts the greedy pieces of a word over ``opening`` pieces (first in a word) and ``inner`` ones.
 
-    State 0 is the start of a word, state 1 the place after a taken piece.
+    State 0 is the start of a word, state 1 the place after a taken piece.  An
+    empty opening piece takes no character: words that no other one begins
+    count it and go on with inner pieces.
     """
 
     def __init__(self, opening: set[str], inner: set[str]):
         self.step: list[dict[str, int]] = [{}, {}]
-        self.fail, self.popped = [-1, -1], [0, 0]
+        self.fail, self.popped = ([1, -1], [1, 0]) if "" in opening else ([-1, -1], [0, 0])
         ends = {0: False, 1: False}
         for root, pieces in ((0, opening), (1, inner)):
             for piece in sorted(pieces - {""}):

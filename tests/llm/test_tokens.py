@@ -8,6 +8,7 @@ from tokenizers import Tokenizer
 
 import samples
 from pitchside.llm import packing, sequence_records, token_counts, tokens
+from pitchside.llm.lm_scoring import vocabulary_pieces
 
 ROWS = samples.documents()
 
@@ -102,10 +103,12 @@ def greedy(word, opening, inner):
     count = start = 0
     while start < len(word):
         for end in range(len(word), start, -1):
-            if word[start:end] in (inner if start else opening):
+            if word[start:end] in (inner if count else opening):
                 break
         else:
-            return 0
+            if count or "" not in opening:
+                return 0
+            end = start
         count, start = count + 1, end
     return count
 
@@ -115,9 +118,20 @@ def test_automaton_equals_greedy_matching():
     some = lambda n: {"".join(rng.choices("abc", k=rng.randint(1, 5))) for _ in range(n)}
     for _ in range(500):
         opening, inner = some(rng.randint(1, 7)), some(rng.randint(0, 7))
-        automaton = token_counts.PieceAutomaton(opening, inner)
-        for word in some(20):
-            assert automaton.count(word) == greedy(word, opening, inner)
+        examples = some(20)
+        for first in (opening, opening | {""}):
+            automaton = token_counts.PieceAutomaton(first, inner)
+            for word in examples:
+                assert automaton.count(word) == greedy(word, first, inner)
+
+
+def test_words_that_only_the_bare_opening_piece_begins_are_split(spark):
+    docs = spark.createDataFrame([(1, "2024"), (2, "ñandú"), (3, "été ça 7")], "doc_id int, text string")
+    pieces = {p.decode() for p in vocabulary_pieces()}
+    opening, inner = {p[1:] for p in pieces if p.startswith(" ")}, {p for p in pieces if not p.startswith(" ")}
+    counts = {r["doc_id"]: (r["n_tokens"], r["n_unknown"]) for r in token_counts.count_tokens(docs).collect()}
+    assert counts == {i: (sum(greedy(w, opening, inner) for w in text.split()), 0) for i, text in docs.collect()}
+    assert counts[1] == (5, 0)
 
 
 def test_token_counts_of_documents(spark):
