@@ -25,8 +25,6 @@ from pitchside.sources.tables import read_table
 
 # Distinct words whose counts a task remembers; beyond it the memory starts anew.
 REMEMBERED = 500_000
-# Longer words are one unknown token, as usual for word pieces.
-LONGEST_WORD = 100
 
 
 class PieceAutomaton:
@@ -100,8 +98,7 @@ def _count(batches: Iterator[pa.RecordBatch], automaton) -> Iterator[pa.RecordBa
                 seen.clear()
             new = [i for i, key in enumerate(keys) if key not in seen]
             for i, word in zip(new, found.bytes_at(example[new])):
-                text = word.decode("utf-8", "replace")
-                seen[keys[i]] = count(text) if len(text) <= LONGEST_WORD else 0
+                seen[keys[i]] = count(word.decode("utf-8", "replace"))
             pieces = np.array([seen[key] for key in keys], np.int64)[codes]
             unknown = np.bincount(found.owners()[pieces == 0], minlength=len(piece))
             known = np.bincount(found.owners(), pieces, len(piece)).astype(np.int64)
@@ -113,8 +110,8 @@ def count_tokens(docs: DataFrame, pieces: list[bytes] | None = None) -> DataFram
     """doc_id, n_words, n_tokens (greedy word pieces) and n_unknown for each document (doc_id, text).
 
     ``pieces`` is the vocabulary; a leading space marks a piece that opens a
-    word.  Words are lower-cased (A-Z).  A word that no pieces cover, or of
-    over 100 characters, is one unknown token.  A null text has none.
+    word.  Words are lower-cased (A-Z).  A word of any length is
+    split; one that no pieces cover is one unknown token.  A null text has none.
     """
     known = [p.decode("utf-8") for p in (pieces if pieces is not None else vocabulary_pieces())]
     automaton = PieceAutomaton({p[1:] for p in known if p.startswith(" ")}, {p for p in known if not p.startswith(" ")})

@@ -137,8 +137,8 @@ def test_words_that_only_the_bare_opening_piece_begins_are_split(spark):
 def test_token_counts_of_documents(spark):
     docs = spark.createDataFrame([(1, "Abab c\nxx"), (2, None), (3, "ab " * 5 + "ab" * 60)], "doc_id int, text string")
     counts = token_counts.count_tokens(docs, [b" ab", b"ab", b" a", b" c"]).collect()
-    # A word of over 100 characters is one unknown token.
-    assert sorted(map(tuple, counts)) == [(1, 3, 4, 1), (2, 0, 0, 0), (3, 6, 6, 1)]
+    # Long words are split like any other.
+    assert sorted(map(tuple, counts)) == [(1, 3, 4, 1), (2, 0, 0, 0), (3, 6, 65, 0)]
 
 
 def test_empty_tables(spark, tmp_path):
