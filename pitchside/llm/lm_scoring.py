@@ -15,7 +15,8 @@ the vocabulary rather than that of the corpus.
 Each document also gets the smoothed word-unigram score as a baseline.  Words
 that make up at least ``FREQUENT_SHARE`` of the corpus (there can be at most
 1 / share of them) are looked up in broadcast arrays; all rarer words are
-joined, which no single word can skew.
+joined, which no single word can skew.  The share grows with the number of
+groups, so that the arrays do not; scores are the same either way.
 """
 
 from __future__ import annotations
@@ -38,9 +39,9 @@ from pitchside.llm.stored import stored
 from pitchside.sources.tables import read_table
 
 FREQUENT_SHARE = 1e-6
+# With more groups than this the share grows in proportion.
+FREQUENT_GROUPS = 8
 ROUNDS = 3
-# Groups with a model of their own.
-GROUPS = 8
 
 
 def vocabulary_pieces(name: str = "piece_bpe_32k.model", folder: str | None = None) -> list[bytes]:
@@ -54,29 +55,38 @@ def vocabulary_pieces(name: str = "piece_bpe_32k.model", folder: str | None = No
     return [p for p in pieces if b" " not in p[1:]]
 
 
-def _count_words(batches: Iterator[pa.RecordBatch], groups: int) -> Iterator[pa.RecordBatch]:
-    """Distinct lower-cased words with their counts in all documents and in the training documents of each group."""
+def _count_words(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[pa.RecordBatch]:
+    """Distinct lower-cased words with their counts in each group's training documents and in all others (group -1)."""
     for batch in batches:
         for piece in words.slices(batch):
             found = words.find_words(piece.column("text"), fold=True)
             coded = pa.array(found.hashes()).dictionary_encode()
-            codes, size = np.asarray(coded.indices), len(coded.dictionary)
-            example = np.zeros(size, np.int64)
+            codes = np.asarray(coded.indices).astype(np.int64)
+            example = np.zeros(len(coded.dictionary), np.int64)
             example[codes] = np.arange(len(codes))
-            group = np.asarray(piece.column("group"))[found.owners()]
-            counts = [np.bincount(codes, minlength=size), *(np.bincount(codes[group == g], minlength=size) for g in range(groups))]
-            yield pa.record_batch([pa.array(found.bytes_at(example), pa.binary()), *map(pa.array, counts)],
-                                  names=["word", "n", *(f"n{g}" for g in range(groups))])
+            group = np.asarray(pc.index_in(piece.column("group"), pa.array(names, pa.string())).fill_null(-1))[found.owners()]
+            both, counts = np.unique(codes * (len(names) + 1) + group + 1, return_counts=True)
+            code, group = np.divmod(both, len(names) + 1)
+            yield pa.record_batch([pa.array(found.bytes_at(example[code]), pa.binary()), pa.array(group - 1), pa.array(counts)],
+                                  names=["word", "group", "n"])
+
+
+def _group_counts(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, group and count of each entry of a batch's ``counts``."""
+    column = batch.column("counts")
+    flat = column.flatten()
+    return np.asarray(pc.list_parent_indices(column)), np.asarray(flat.field("group")), np.asarray(flat.field("n"))
 
 
 def _expect(batches: Iterator[pa.RecordBatch], models) -> Iterator[pa.RecordBatch]:
-    uses = [np.zeros(len(m.keys)) for m in models.value]
+    uses = {}
     for batch in batches:
-        for g, model in enumerate(models.value):
-            own = batch.column("word").filter(pc.greater(batch.column(f"n{g}"), 0)).to_pylist()
+        row, group, _ = _group_counts(batch)
+        for g in np.unique(group).tolist():
+            own = batch.column("word").take(pa.array(row[group == g])).to_pylist()
             # Every word leaves the same discount to the lattice, however often it occurs.
-            uses[g] += model.expected_uses(own, np.ones(len(own)))
-    for g, used in enumerate(uses):
+            uses[g] = uses.get(g, 0) + models.value[g].expected_uses(own, np.ones(len(own)))
+    for g, used in uses.items():
         some = np.flatnonzero(used)
         yield pa.record_batch([pa.array(np.full(len(some), g)), pa.array(some), pa.array(used[some])], names=["group", "piece", "uses"])
 
@@ -123,17 +133,25 @@ def _score_words(batches: Iterator[pa.RecordBatch], models) -> Iterator[pa.Recor
         items = batch.column("word")
         data, offsets = words.text_buffer(items)
         keys = words.Words(data, offsets, offsets[:-1], offsets[1:], np.arange(len(items) + 1)).hashes()
-        counts = [np.asarray(batch.column(f"n{g}")) for g in range(len(models.value))]
+        row, group, n = _group_counts(batch)
+        counts = np.zeros((len(models.value), len(items)), np.int64)
+        counts[group, row] = n
         texts = items.to_pylist()
-        yield pa.record_batch([
-            pa.array(keys.view(np.int64)), batch.column("n"), pa.array(np.sum(counts, axis=0)),
-            *(pa.array(m.log_p(texts, c)) for m, c in zip(models.value, counts))],
-            names=["key", "n", "n_train", *(f"w{g}" for g in range(len(counts)))])
+        log_p = _lists([m.log_p(texts, c) for m, c in zip(models.value, counts)])
+        yield pa.record_batch([pa.array(keys.view(np.int64)), batch.column("n"), pa.array(counts.sum(axis=0)), log_p],
+                              names=["key", "n", "n_train", "log_p"])
+
+
+def _lists(columns: list[np.ndarray], empty: int = 0) -> pa.ListArray:
+    """A list of each row's values in all columns, and ``empty`` empty lists after them."""
+    values = np.stack(columns, axis=1)
+    ends = np.arange(len(values) + 1) * len(columns)
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([ends, np.full(empty, ends[-1])]), pa.int32()), pa.array(values.ravel()))
 
 
 def _score_texts(batches: Iterator[pa.RecordBatch], frequent) -> Iterator[pa.RecordBatch]:
     """A row for each text with the sums over its frequent words, and one for each rarer word in it."""
-    keys, known, values = frequent.value
+    keys, known, base, log_p = frequent.value
     for batch in batches:
         for piece in words.slices(batch):
             found = words.find_words(piece.column("text"), fold=True)
@@ -148,16 +166,16 @@ def _score_texts(batches: Iterator[pa.RecordBatch], frequent) -> Iterator[pa.Rec
                 # A text's own row has a key that only spreads it over the join.
                 pa.array(np.concatenate([np.asarray(piece.column("row")), hashes[rare].view(np.int64)])),
                 padded(np.ones(size, np.int64)), padded(found.counts()), padded(np.bincount(mine[known[at]], minlength=size)),
-                *(padded(np.bincount(mine, v[at], size)) for v in values),
-            ], names=["doc_id", "row", "key", "texts", "n_words", "n_known", "base", *(f"p{g}" for g in range(len(values) - 1))])
+                padded(np.bincount(mine, base[at], size)), _lists([np.bincount(mine, v[at], size) for v in log_p], len(rare)),
+            ], names=["doc_id", "row", "key", "texts", "n_words", "n_known", "base", "own_log_p"])
 
 
 def score_documents(docs: DataFrame, train: Column, group: Column | None = None, pieces: list[bytes] | None = None) -> DataFrame:
     """Score documents (doc_id, text) by a piece lattice fitted to those where ``train`` is true.
 
-    ``group`` tells training documents apart by language or the like; the
-    largest ``GROUPS`` groups get a model each, and documents of others or of
-    none train the largest group's.  Returns doc_id, n_tokens (words and one
+    ``group`` tells training documents apart by language or the like; every
+    group gets a model, and documents without one form a group of their own.
+    Returns doc_id, n_tokens (words and one
     end), n_known (tokens that occur in training documents), train_tokens,
     base_score (smoothed word unigrams) and score (piece lattice), both log10
     probabilities of the whole text.  Words are lower-cased (A-Z).  A null text
@@ -165,51 +183,48 @@ def score_documents(docs: DataFrame, train: Column, group: Column | None = None,
     """
     spark = docs.sparkSession
     train, group = F.coalesce(train, F.lit(False)), F.coalesce(group.cast("string"), F.lit("")) if group is not None else F.lit("")
-    sizes = docs.where(train).groupBy(group.alias("group")).count().orderBy(F.desc("count"), "group").limit(GROUPS).collect()
-    number = F.lit(0)
-    for g, row in enumerate(sizes):
-        number = F.when(group == row["group"], g).otherwise(number)
-    marked = docs.select("doc_id", "text", F.when(train, number).otherwise(-1).alias("group"))
-    ends = dict(marked.groupBy("group").count().collect())
-    groups = range(max(len(sizes), 1))
-    columns = ["n", *(f"n{g}" for g in groups)]
-    counted = stored(marked.mapInArrow(partial(_count_words, groups=len(groups)), f"word binary, {', '.join(c + ' long' for c in columns)}")
-                     .groupBy("word").agg(*[F.sum(c).alias(c) for c in columns]), "word-counts")
-    trained = sum((F.col(f"n{g}") for g in groups), F.lit(0))
-    facts = counted.agg(F.sum("n").alias("n"), F.sum(trained).alias("train"), F.count_if(trained > 0).alias("distinct"), *[
-        F.struct(F.coalesce(F.sum(c), F.lit(0)), F.count_if(F.col(c) > 0), F.count_if(F.col(c) == 1), F.count_if(F.col(c) == 2)).alias(c)
-        for c in columns[1:]]).first()
+    sizes = docs.where(train).groupBy(group.alias("group")).count().orderBy(F.desc("count"), "group").collect()
+    names, ends = [row["group"] for row in sizes] or [""], [row["count"] for row in sizes] or [0]
+    groups = range(len(names))
+    marked = docs.select("text", F.when(train, group).alias("group"))
+    counted = stored(marked.mapInArrow(partial(_count_words, names=names), "word binary, group long, n long")
+                     .groupBy("word", "group").agg(F.sum("n").alias("n"))
+                     .groupBy("word").agg(F.sum("n").alias("n"), F.collect_list(F.when(F.col("group") >= 0, F.struct("group", "n"))).alias("counts")),
+                     "word-counts")
+    facts = counted.agg(F.sum("n").alias("n"), F.count_if(F.size("counts") > 0).alias("distinct")).first()
+    seen = {row[0]: row[1:] for row in counted.select(F.inline("counts")).groupBy("group").agg(
+        F.sum("n"), F.count("n"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).collect()}
     # The end is a token like the words; it is a distinct one if any document trains.
-    documents = sum(n for g, n in ends.items() if g >= 0)
-    tokens, kinds = (facts["train"] or 0) + documents, facts["distinct"] + (documents > 0)
+    documents = sum(ends)
+    tokens, kinds = sum(row[0] for row in seen.values()) + documents, facts["distinct"] + (documents > 0)
     base_of = lambda count: np.log10((count + 0.5) / (tokens + 0.5 * (kinds + 1)))
 
     start = PieceModel.of(pieces or vocabulary_pieces())
     models = []
     for g, fitted in enumerate(fit_pieces(counted, [start] * len(groups))):
-        total, distinct, once, twice = facts[f"n{g}"]
-        models.append(GroupModel(fitted, once / (once + 2 * twice) if once and twice else 0.5, total, distinct, ends.get(g, 0)))
-    log_p = [f"w{g}" for g in groups]
+        total, distinct, once, twice = seen.get(g, (0, 0, 0, 0))
+        models.append(GroupModel(fitted, once / (once + 2 * twice) if once and twice else 0.5, total, distinct, ends[g]))
     scored = stored(counted.mapInArrow(partial(_score_words, models=spark.sparkContext.broadcast(models)),
-                                       f"key long, n long, n_train long, {', '.join(c + ' double' for c in log_p)}"), "word-scores")
-    often = F.col("n") >= FREQUENT_SHARE * (facts["n"] or 0)
+                                       "key long, n long, n_train long, log_p array<double>"), "word-scores")
+    often = F.col("n") >= FREQUENT_SHARE * max(1, len(names) / FREQUENT_GROUPS) * (facts["n"] or 0)
     table = scored.where(often).toArrow()
     key = np.asarray(table.column("key")).view(np.uint64)
     order = np.argsort(key)
     count = np.asarray(table.column("n_train"))[order]
-    frequent = spark.sparkContext.broadcast((key[order], count > 0, [base_of(count), *(np.asarray(table.column(c))[order] for c in log_p)]))
+    log_p = np.asarray(table.column("log_p").combine_chunks().flatten()).reshape(-1, len(names))[order]
+    frequent = spark.sparkContext.broadcast((key[order], count > 0, base_of(count), np.ascontiguousarray(log_p.T)))
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     parts = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row")).mapInArrow(
         partial(_score_texts, frequent=frequent),
-        f"doc_id {id_type}, row long, key long, texts long, n_words long, n_known long, base double, {', '.join(f'p{g} double' for g in groups)}")
+        f"doc_id {id_type}, row long, key long, texts long, n_words long, n_known long, base double, own_log_p array<double>")
     own = F.col("texts") == 1
     rare_base = F.log10((F.coalesce("n_train", F.lit(0)) + 0.5) / (tokens + 0.5 * (kinds + 1)))
     sums = parts.join(scored.where(~often).drop("n"), "key", "left").groupBy("doc_id", "row").agg(
         F.sum("texts").alias("texts"), F.sum("n_words").alias("n_words"),
         F.sum(F.when(own, F.col("n_known")).otherwise((F.col("n_train") > 0).cast("long"))).alias("n_known"),
         F.sum(F.when(own, F.col("base")).otherwise(rare_base)).alias("base"),
-        *[F.sum(F.when(own, F.col(f"p{g}")).otherwise(F.col(f"w{g}"))).alias(f"p{g}") for g in groups])
+        *[F.sum(F.when(own, F.get("own_log_p", F.lit(g))).otherwise(F.get("log_p", F.lit(g)))).alias(f"p{g}") for g in groups])
     # Equal rows were summed together; give each its share back.
     each = sums.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("texts"))))
     weight = [float(np.log10((m.documents + 1) / (documents + len(models)))) + m.log_end() for m in models]

@@ -160,6 +160,15 @@ def test_document_scores(spark):
     assert sum(r["score"] for r in held_out) > sum(r["base_score"] for r in held_out)
 
 
+def test_every_language_has_a_model_however_many_there_are(spark):
+    # Twelve made-up languages; the last has a tenth of the documents of each other one.
+    rows = [(1000 * g + i, " ".join(f"l{g}w{(i + k) % 40}" for k in range(20)), f"l{g}", "x", 1) for g in range(12) for i in range(4 if g == 11 else 40)]
+    rows += [(-1, " ".join(f"l11w{k}" for k in range(20)), "l11", "x", 1)]
+    scored = lm_scoring.score_documents(samples.frame(spark, rows), F.col("doc_id") >= 0, F.col("lang")).where("doc_id = -1").first()
+    # Among its own language's 80 training words each of these has about one in 25; among all 8,880 one in 2,200.
+    assert scored["score"] / scored["n_tokens"] > -1.8
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], samples.SCHEMA)
     assert perplexity.judge_quality(docs).count() == 0
