@@ -11,8 +11,6 @@ from pitchside.llm import words
 
 # Words whose lattices are built at once.
 CHUNK = 20_000
-# Longer pieces are left out; shorter ones cover the same text.
-LONGEST = 16
 _FILTER_BITS = np.uint64(44)
 
 
@@ -21,29 +19,31 @@ class PieceModel:
     """Pieces of words as sorted hashes with their natural log probabilities.
 
     A word begins with a space here, and so do the pieces that can open one.
+    ``lengths`` has the different lengths of pieces in bytes, ascending.
     """
 
     keys: np.ndarray
     log_p: np.ndarray
+    lengths: np.ndarray
 
     @classmethod
     def of(cls, pieces: list[bytes]) -> PieceModel:
         """All given pieces and every single byte, the first given being the likeliest."""
-        pieces = list(dict.fromkeys([*(p for p in pieces if 0 < len(p) <= LONGEST), *(bytes([b]) for b in range(256))]))
+        pieces = list(dict.fromkeys([*(p for p in pieces if p), *(bytes([b]) for b in range(256))]))
         keys = _whole(pieces).hashes()
         weight = 1 / (np.arange(len(pieces)) + 10.0)
         order = np.argsort(keys)
-        return cls(keys[order], np.log(weight / weight.sum())[order])
+        return cls(keys[order], np.log(weight / weight.sum())[order], np.unique([len(p) for p in pieces]))
 
     def _lattice(self, found: words.Words) -> tuple[np.ndarray, np.ndarray]:
-        """For each byte and length: the piece that begins there (-1 if none) and its log probability."""
+        """For each of ``lengths`` and each byte: the piece that begins there (-1 if none) and its log probability."""
         size = len(found.data)
         prefix, inverse = found.prefix_hashes()
         known = np.zeros(1 << 20, bool)
         known[self.keys >> _FILTER_BITS] = True
         left = np.repeat(found.ends, found.ends - found.starts) - np.arange(size)
-        piece = np.full((LONGEST + 1, size), -1, np.int32)
-        for length in range(1, LONGEST + 1):
+        piece = np.full((len(self.lengths), size), -1, np.int32)
+        for k, length in enumerate(self.lengths.tolist()):
             at = np.flatnonzero(left >= length)
             if not len(at):
                 break
@@ -51,11 +51,10 @@ class PieceModel:
             maybe = np.flatnonzero(known[key >> _FILTER_BITS])
             place = np.minimum(np.searchsorted(self.keys, key[maybe]), len(self.keys) - 1)
             hit = self.keys[place] == key[maybe]
-            piece[length, at[maybe[hit]]] = place[hit]
+            piece[k, at[maybe[hit]]] = place[hit]
         return piece, np.where(piece >= 0, self.log_p[piece], -np.inf)
 
-    @staticmethod
-    def _sweep(found: words.Words, log_p: np.ndarray, forward: bool) -> np.ndarray:
+    def _sweep(self, found: words.Words, log_p: np.ndarray, forward: bool) -> np.ndarray:
         """Log probability of all ways from a word's begin to each place (or from there to its end)."""
         total = np.full(len(found.data) + len(found.starts), -np.inf)
         # One place more than bytes in each word.
@@ -68,9 +67,9 @@ class PieceModel:
             own = order[:np.searchsorted(-length[order], -step, "right")]
             place = first[own] + step if forward else last[own] - step
             ways = []
-            for size in range(1, min(step, LONGEST) + 1):
+            for k, size in enumerate(self.lengths[self.lengths <= step].tolist()):
                 begin = place - size if forward else place
-                ways.append(total[place - size if forward else place + size] + log_p[size, begin - own])
+                ways.append(total[place - size if forward else place + size] + log_p[k, begin - own])
             ways = np.array(ways)
             best = ways.max(axis=0)
             safe = np.where(np.isfinite(best), best, 0)
@@ -96,10 +95,10 @@ class PieceModel:
             ahead, behind = self._sweep(found, log_p, True), self._sweep(found, log_p, False)
             owner = np.repeat(np.arange(len(found.starts)), found.ends - found.starts)
             whole = ahead[found.ends + np.arange(len(found.ends))]
-            length, begin = np.nonzero(piece >= 0)
-            own = owner[begin]
-            share = np.exp(ahead[begin + own] + log_p[length, begin] + behind[begin + length + own] - whole[own])
-            uses += np.bincount(piece[length, begin], share * counts[a:a + CHUNK][own], len(uses))
+            k, begin = np.nonzero(piece >= 0)
+            own, end = owner[begin], begin + self.lengths[k]
+            share = np.exp(ahead[begin + own] + log_p[k, begin] + behind[end + own] - whole[own])
+            uses += np.bincount(piece[k, begin], share * counts[a:a + CHUNK][own], len(uses))
         return uses
 
 

@@ -23,7 +23,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -103,7 +103,7 @@ def fit_pieces(counted: DataFrame, models: list[PieceModel], rounds: int = ROUND
             # A little for every piece, so that none is impossible in other documents.
             uses = np.full(len(model.keys), 0.01)
             uses[piece[group == g]] += more[group == g]
-            fitted.append(PieceModel(model.keys, np.log(uses / uses.sum())))
+            fitted.append(replace(model, log_p=np.log(uses / uses.sum())))
         models = fitted
     return models
 

@@ -143,6 +143,15 @@ def test_lattice_sums_over_all_segmentations():
     assert len(model.keys) == len(pieces)
 
 
+def test_long_pieces_count_too():
+    word = "достопримечательность"
+    piece = f" {word}".encode()
+    model = PieceModel.of([piece])
+    assert len(model.keys) == 257
+    assert model.log_likelihood([word.encode()])[0] == pytest.approx(model.log_p.max())
+    assert model.expected_uses([word.encode()], np.ones(1)).max() == pytest.approx(1)
+
+
 def test_document_scores(spark):
     train = fold(5) != 1
     rows = [*ROWS, (None, "no id", "en", "x", 1)]
