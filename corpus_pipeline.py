@@ -28,10 +28,16 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near duplicates; rows without id are left alone."""
-    groups = near_duplicates(docs, shingle_words=3, max_bits=2)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id IS NULL"))
+    """Keep the document with the least id of each group of near duplicates; rows without id are left alone.
+
+    Rows are told apart by id and text, so different texts that share an id are not taken for copies.
+    """
+    keyed = docs.where("doc_id IS NOT NULL").withColumn("row", F.xxhash64("doc_id", "text"))
+    groups = near_duplicates(keyed.select(F.col("row").alias("doc_id"), "text"), shingle_words=3, max_bits=2)
+    members = groups.select(F.col("doc_id").alias("row"), "component_id").distinct().join(keyed.select("row", "doc_id").distinct(), "row")
+    first = members.groupBy("component_id").agg(F.min(F.struct("doc_id", "row")).alias("least")).select("least.row")
+    kept = keyed.join(first, "row", "left_semi").dropDuplicates(["row"])
+    return kept.select(docs.columns).unionByName(docs.where("doc_id IS NULL"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 import samples
 from pitchside.llm import components, simhash_dedup, substring_dedup
 
@@ -114,6 +115,14 @@ def test_components_of_chains_stars_and_loops(spark):
     assert got == {**{i: 0 for i in range(51)}, **{k: 100 for k in range(100, 140)}, 300: 300, 301: 300}
 
 
+def test_different_texts_that_share_an_id_all_stay(spark):
+    text = lambda name: " ".join(f"{name}{k}" for k in range(60))
+    rows = [(1, text("a")), (1, text("b")), (1, text("b")), (2, text("a")), (2, text("c")), (3, text("c")), (None, text("a"))]
+    docs = spark.createDataFrame([(i, t, "en", "x", len(t)) for i, t in rows], samples.SCHEMA)
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert Counter((r["doc_id"], r["text"][0]) for r in kept.collect()) == Counter([(1, "a"), (1, "b"), (2, "c"), (None, "a")])
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], samples.SCHEMA)
     assert simhash_dedup.near_duplicates(docs).count() == 0
