@@ -79,7 +79,7 @@ def test_jdbc_replace_append_and_range_read(spark, df):
     url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
     props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
     jdbc.append_table(df.withColumn("id", F.col("id") + 100), url, "t", props)
-    jdbc.replace_table(spark, df, url, "t", props)
+    jdbc.replace_tables(spark, {"t": df}, url, props)
     jdbc.append_table(df.where(F.lit(False)), url, "t", props)
     assert sorted(spark.read.jdbc(url, "t", properties=props).collect()) == sorted(df.collect())
     lo, hi = jdbc.column_bounds(spark, url, "t", "id", props)
