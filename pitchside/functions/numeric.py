@@ -16,10 +16,15 @@ def clip(c, lower: float, upper: float) -> Column:
     return F.when(x.isNull(), F.lit(None)).otherwise(F.greatest(F.lit(float(lower)), F.least(F.lit(float(upper)), x)))
 
 
-def round_half_even(c, digits: int = 2) -> Column:
-    """Round a double to ``digits`` places, exact halves to even (like pandas/NumPy)."""
-    scale = float(10 ** digits)
-    return F.rint(_col(c).cast("double") * F.lit(scale)) / F.lit(scale)
+def percent_of(part, whole) -> Column:
+    """``part`` as a percentage of ``whole`` (both counts) to two places, exact halves to even; null for a whole of 0.
+
+    Whole numbers are divided, so a share of exactly 1.015 % is seen as the half that it is.
+    """
+    part, whole = _col(part).cast("long"), _col(whole).cast("long")
+    whole = F.when(whole != 0, whole)
+    down, rest = F.call_function("div", part * 10_000, whole), part * 10_000 % whole * 2
+    return (down + F.when((rest > whole) | ((rest == whole) & (down % 2 == 1)), 1).otherwise(0)) / 100.0
 
 
 def round_half_up(c, digits: int = 4) -> Column:

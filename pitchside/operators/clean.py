@@ -17,13 +17,8 @@ WIDEN_KEY_LIMIT = 10_000
 
 
 def project_leading_columns(df: DataFrame, n: int) -> DataFrame:
-    """Keep the first ``n`` columns, dropping a repeated block after them (duplicate names are made unique first)."""
-    seen: dict[str, int] = {}
-    names = []
-    for c in df.columns:
-        seen[c] = seen.get(c, 0) + 1
-        names.append(c if seen[c] == 1 else f"{c}_{seen[c]}")
-    return df.toDF(*names).select(*[F.col(f"`{c}`") for c in names[:n]])
+    """Keep the first ``n`` columns by their place, for tables whose names come more than once."""
+    return df.toDF(*[f"c{i}" for i in range(len(df.columns))]).select(*[F.col(f"c{i}").alias(name) for i, name in enumerate(df.columns[:n])])
 
 
 def drop_nulls(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -47,6 +42,11 @@ def sentinel_to_null(df: DataFrame, column: str, sentinel) -> DataFrame:
     return df.withColumn(column, F.nullif(F.col(column), F.lit(sentinel)))
 
 
+def map_sentinel_to_null(map_col, sentinel: str) -> Column:
+    """A map in which values that are exactly the placeholder are null."""
+    return F.transform_values(F.col(map_col) if isinstance(map_col, str) else map_col, lambda _, value: F.nullif(value, F.lit(sentinel)))
+
+
 def map_keys_present(df: DataFrame, map_col: str, limit: int = WIDEN_KEY_LIMIT) -> list[str]:
     """The distinct keys of a map column (a small dimension, checked against ``limit``), sorted."""
     keys = df.select(F.explode(F.map_keys(map_col)).alias("k")).distinct()
@@ -61,7 +61,7 @@ def widen_map(df: DataFrame, map_col: str, keys: list[str] | None = None, prefix
 
 
 def map_as_text(map_col) -> Column:
-    """A map as JSON text with its keys in sorted order (stable across runs)."""
+    """A map as JSON text with its keys in code-point order; null values are kept, and an empty map is ``{}``."""
     m = F.col(map_col) if isinstance(map_col, str) else map_col
     return F.to_json(F.map_from_entries(F.array_sort(F.map_entries(m))))
 

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pitchside.functions.numeric import percent_label, round_half_even, safe_share
+from pitchside.functions.numeric import percent_label, percent_of, safe_share
+from pitchside.operators.dedup import row_fingerprint
 
 
 def _q(c: str) -> Column:
@@ -41,47 +42,48 @@ def null_profile(df: DataFrame) -> DataFrame:
                     *[F.count_if(_q(c).isNull()).alias(f"__n{i}") for i, c in enumerate(cols)])
     entries = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"__n{i}").alias("nulls"))
                         for i, c in enumerate(cols)])
-    pct = round_half_even(F.lit(100.0) * safe_share("nulls", "__rows"), 2)
     return (counts.select("__rows", F.inline(entries))
-            .select("column_name", "nulls", pct.alias("null_pct"))
+            .select("column_name", "nulls", percent_of("nulls", "__rows").alias("null_pct"))
             .withColumn("null_label", percent_label("null_pct")))
 
 
 def duplicate_count(df: DataFrame, subsets: dict[str, list[str]]) -> DataFrame:
-    """Per named column subset: rows and surplus rows (rows beyond the first of each group)."""
-    parts = []
-    for name, cols in subsets.items():
-        groups = df.groupBy(*[_q(c) for c in cols]).agg(F.count(F.lit(1)).alias("__c"))
-        parts.append(groups.agg(F.sum("__c").alias("rows"), (F.sum("__c") - F.count(F.lit(1))).alias("surplus"))
-                     .select(F.lit(name).alias("subset"), F.coalesce(F.col("rows"), F.lit(0)).cast("bigint")
-                             .alias("rows"), F.coalesce(F.col("surplus"), F.lit(0)).cast("bigint").alias("surplus")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Per named column subset: rows and surplus rows (rows beyond the first of each group).
+
+    All subsets are counted in one pass over fingerprints of their values, so
+    neither texts nor nested values are shuffled.
+    """
+    marks = F.array(*[F.struct(F.lit(i).alias("subset"), row_fingerprint(cols).alias("fingerprint")) for i, cols in enumerate(subsets.values())])
+    groups = df.select(F.inline(marks)).groupBy("subset", "fingerprint").agg(F.count(F.lit(1)).alias("copies"))
+    own = [F.col("subset") == i for i in range(len(subsets))]
+    sums = groups.agg(*[F.sum(F.when(o, F.col("copies"))).alias(f"rows{i}") for i, o in enumerate(own)],
+                      *[F.count_if(o).alias(f"groups{i}") for i, o in enumerate(own)])
+    rows = [F.coalesce(F.col(f"rows{i}"), F.lit(0)).cast("bigint") for i in range(len(subsets))]
+    return sums.select(F.inline(F.array(*[
+        F.struct(F.lit(name).alias("subset"), rows[i].alias("rows"), (rows[i] - F.col(f"groups{i}")).alias("surplus"))
+        for i, name in enumerate(subsets)])))
 
 
 def duplicate_profile(df: DataFrame) -> DataFrame:
     """Per column: non-null cells among surplus copies of whole rows, and their share of all rows."""
     cols = df.columns
-    groups = df.groupBy(*[_q(c) for c in cols]).agg(F.count(F.lit(1)).alias("__c"))
-    surplus = F.col("__c") - F.lit(1)
+    present = [_q(c).isNotNull().alias(f"__p{i}") for i, c in enumerate(cols)]
+    groups = (df.select(row_fingerprint(cols).alias("__fingerprint"), *present)
+              .groupBy("__fingerprint", *[f"__p{i}" for i in range(len(cols))]).agg(F.count(F.lit(1)).alias("__c")))
     sums = groups.agg(F.sum("__c").alias("__rows"),
-                      *[F.sum(F.when(_q(c).isNotNull(), surplus).otherwise(F.lit(0))).alias(f"__d{i}")
-                        for i, c in enumerate(cols)])
+                      *[F.sum(F.when(F.col(f"__p{i}"), F.col("__c") - 1).otherwise(0)).alias(f"__d{i}") for i in range(len(cols))])
     entries = F.array(*[F.struct(F.lit(c).alias("column_name"),
                                  F.coalesce(F.col(f"__d{i}"), F.lit(0)).cast("bigint").alias("dup_cells"))
                         for i, c in enumerate(cols)])
     return (sums.select("__rows", F.inline(entries))
-            .select("column_name", "dup_cells",
-                    round_half_even(F.lit(100.0) * safe_share("dup_cells", "__rows"), 2).alias("dup_pct")))
+            .select("column_name", "dup_cells", percent_of("dup_cells", "__rows").alias("dup_pct")))
 
 
 def completeness(df: DataFrame, table_name: str, table_row_label: str = "(table)") -> DataFrame:
     """Per column: present-value percentage (2 places); plus a table row with the mean of those rounded values."""
     cols = df.columns
     counts = df.agg(F.count(F.lit(1)).alias("__rows"), *[F.count(_q(c)).alias(f"__n{i}") for i, c in enumerate(cols)])
-    pcts = [round_half_even(F.lit(100.0) * safe_share(f"__n{i}", "__rows"), 2) for i in range(len(cols))]
+    pcts = [percent_of(f"__n{i}", "__rows") for i in range(len(cols))]
     entries = [F.struct(F.lit(c).alias("column_name"), p.alias("complete_pct")) for c, p in zip(cols, pcts)]
     mean = sum(pcts[1:], pcts[0]) / F.lit(float(len(pcts)))
     entries.append(F.struct(F.lit(table_row_label).alias("column_name"), mean.alias("complete_pct")))
@@ -93,8 +95,9 @@ def usable_rows_funnel(df: DataFrame, columns: list[str]) -> DataFrame:
     complete = F.lit(True)
     for c in columns:
         complete = complete & _q(c).isNotNull()
-    flagged = df.select(*[_q(c) for c in columns], complete.alias("__ok"))
-    per_row = flagged.groupBy(*[_q(c) for c in columns], "__ok").agg(F.count(F.lit(1)).alias("__c"))
+    # Incomplete rows are only counted, so they all fall into one group.
+    per_row = (df.select(complete.alias("__ok"), F.when(complete, row_fingerprint(columns)).alias("__fingerprint"))
+               .groupBy("__ok", "__fingerprint").agg(F.count(F.lit(1)).alias("__c")))
     return (per_row.agg(F.sum("__c").alias("rows"),
                         F.sum(F.when(F.col("__ok"), F.col("__c")).otherwise(0)).alias("complete_rows"),
                         F.count_if(F.col("__ok")).alias("distinct_rows"))

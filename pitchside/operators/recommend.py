@@ -123,9 +123,10 @@ def recommend_batch(requests: DataFrame, scored_sites: DataFrame, k: int = 10) -
     top_bucket = -1 if top_bucket is None else int(top_bucket)
     no_venue = F.col("venue").isNull() | (F.col("venue") == "")
     no_price = F.col("price").isNull() | (F.col("price") == "")
-    # Miles 0 .. floor(max_miles) - 1 lie within the limit altogether; no limit means every mile.
-    whole = F.least(F.lit(top_bucket), F.coalesce(F.floor("max_miles").cast("int") - 1, F.lit(top_bucket)))
-    miles = F.when(whole >= 0, F.sequence(F.lit(0), whole)).otherwise(F.array().cast("array<int>"))
+    # Miles 0 .. floor(limit) - 1 lie within the limit altogether.  No limit means every mile, and so does any limit beyond them.
+    limit = F.greatest(F.lit(0.0), F.least(F.col("max_miles").cast("double"), F.lit(top_bucket + 1.0)))
+    last = F.floor(limit).cast("int")
+    miles = F.when(last > 0, F.sequence(F.lit(0), last - 1)).otherwise(F.array().cast("array<int>"))
     criteria = (requests.select(*crit_cols).distinct()
                 .withColumn("__v", F.explode(F.when(no_venue, _value_list(venue_values))
                                              .otherwise(F.array(F.col("venue")))))
@@ -143,7 +144,7 @@ def recommend_batch(requests: DataFrame, scored_sites: DataFrame, k: int = 10) -
                          & (cat.isNull() | (cat == "") | contains_ignore_case(sites["category"], cat))
                          & (mx.isNull() | (sites["distance_miles"] < mx)))
 
-    edge = criteria.where(F.col("max_miles") > F.floor("max_miles")).withColumn("__b", F.floor("max_miles").cast("int"))
+    edge = criteria.where(limit > last).withColumn("__b", last)
     matches = matching(criteria.withColumn("__b", F.explode(miles)), best).unionByName(matching(edge, sites))
     part = [F.col(f"__c_{c}") for c in crit_cols]
     w = Window.partitionBy(*part).orderBy(*by_rating)

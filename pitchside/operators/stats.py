@@ -3,8 +3,8 @@
 Skew note: every aggregate here is grouped by a low-cardinality key (state,
 month, rating) and combines map-side, so a state or place holding a third of
 the rows still only ships one partial row per task.  Exact quantiles of
-high-cardinality values use approximate brackets followed by an exact pick
-among the few rows inside the bracket, never a sort of a whole group.
+high-cardinality values come from counts per value that are spread over many
+tasks in value order, never from a sort of a whole group in one task.
 """
 
 from __future__ import annotations
@@ -12,12 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchside.functions.numeric import round_half_even, safe_share
+from pitchside.functions.numeric import percent_of, safe_share
 from pitchside.functions.time import parse_wall_time
-from pitchside.session import sized_broadcast
-
-GROUP_BROADCAST_ROWS = 1_000_000
-
+from pitchside.session import fresh_dir
+from pitchside.sources.sinks import write_table_and_read
 
 MILLIS_PER_DAY = 86_400_000
 
@@ -43,7 +41,7 @@ def value_distribution(df: DataFrame, group: str, value: str, count_name: str =
     counts = (df.where(F.col(value).isNotNull()).groupBy(group, value)
               .agg(F.count(F.lit(1)).alias(count_name)))
     total = F.sum(count_name).over(Window.partitionBy(group))
-    return counts.withColumn("pct", round_half_even(F.lit(100.0) * F.col(count_name) / total, 2))
+    return counts.withColumn("pct", percent_of(count_name, total))
 
 
 def monthly_counts(reviews: DataFrame, group: str = "state", time_col: str = "time") -> DataFrame:
@@ -110,24 +108,15 @@ def rating_totals(df: DataFrame, table_name: str, rating: str) -> DataFrame:
 
 
 def describe_numeric(df: DataFrame, columns: list[str]) -> DataFrame:
-    """count, mean, sample std, min, interpolated quartiles and max per column, in one aggregate.
-
-    ``percentile`` keeps a value -> count map per column, so its memory grows
-    with the number of distinct values, not rows.
-    """
-    aggs = []
-    for i, c in enumerate(columns):
-        x = F.col(c).cast("double")
-        aggs += [F.count(x).alias(f"n{i}"), F.avg(x).alias(f"mean{i}"), F.stddev_samp(x).alias(f"std{i}"),
-                 F.min(x).alias(f"min{i}"), F.max(x).alias(f"max{i}"),
-                 F.percentile(x, [0.25, 0.5, 0.75]).alias(f"q{i}")]
-    summary = df.agg(*aggs)
-    entries = F.array(*[F.struct(
-        F.lit(c).alias("column_name"), F.col(f"n{i}").alias("count"), F.col(f"mean{i}").alias("mean"),
-        F.col(f"std{i}").alias("std"), F.col(f"min{i}").alias("min"),
-        F.get(F.col(f"q{i}"), 0).alias("p25"), F.get(F.col(f"q{i}"), 1).alias("p50"),
-        F.get(F.col(f"q{i}"), 2).alias("p75"), F.col(f"max{i}").alias("max")) for i, c in enumerate(columns)])
-    return summary.select(F.inline(entries))
+    """count, mean, sample std, min, interpolated quartiles and max per column; nulls are left out."""
+    values = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in columns])))
+    summary = values.groupBy("column_name").agg(
+        F.count("v").alias("count"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("std"), F.min("v").alias("min"), F.max("v").alias("max"))
+    quartiles = exact_quantiles(values, "column_name", "v", [0.25, 0.5, 0.75]).toDF("name", "n", "p25", "p50", "p75")
+    # A table without rows still describes its columns.
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return (names.join(summary, "column_name", "left").join(quartiles, F.col("column_name") == F.col("name"), "left")
+            .select("column_name", F.coalesce("count", F.lit(0)).cast("long").alias("count"), "mean", "std", "min", "p25", "p50", "p75", "max"))
 
 
 def boxplot_stats(df: DataFrame, group: str, value: str) -> DataFrame:
@@ -155,59 +144,37 @@ def boxplot_stats(df: DataFrame, group: str, value: str) -> DataFrame:
                     "upper_whisker", "outliers"))
 
 
-def exact_quantiles(df: DataFrame, group: str, value: str, probs: list[float], accuracy: int = 10_000) -> DataFrame:
-    """Exact linear-interpolation quantiles of a high-cardinality value per group.
+def exact_quantiles(df: DataFrame, group: str, value: str, probs: list[float]) -> DataFrame:
+    """Exact linear-interpolation quantiles of a value per group, however many rows or values a group has.
 
-    1. An approximate (mergeable sketch) pass brackets each target rank with
-       values ``lo`` below and ``hi`` above it per group.
-    2. A counting pass measures the rows below ``lo`` and inside the bracket;
-       groups whose bracket misses the target widen it to everything.
-    3. Only the rows inside a bracket are ranked, so a hot group sorts about
-       ``8 / accuracy`` of its rows instead of all of them.
+    The input is read once into counts per value, stored in value order over
+    many tasks.  Running sums of the tasks' counts then tell which task's
+    values hold the wanted ranks, and only those are numbered.
 
-    Returns ``group`` plus ``n`` and one column ``q{i}`` per probability.
+    Returns ``group``, ``n`` and one column ``q{i}`` per probability; nulls don't count.
     """
-    eps = 1.0 / accuracy
-    base = df.select(F.col(group), F.col(value).cast("double").alias("__v")).where(F.col("__v").isNotNull())
-    lo_p = [max(0.0, p - 3 * eps) for p in probs]
-    hi_p = [min(1.0, p + 3 * eps) for p in probs]
-    stats = base.groupBy(group).agg(F.count(F.lit(1)).alias("n"),
-                                    F.percentile_approx("__v", lo_p, accuracy).alias("__lo"),
-                                    F.percentile_approx("__v", hi_p, accuracy).alias("__hi"))
-    idx = list(range(len(probs)))
-    # Target 0-based ranks for interpolation at position (n - 1)·p.
-    pos = {i: (F.col("n") - 1) * F.lit(probs[i]) for i in idx}
-    stats = stats.select(group, "n", *[F.struct(
-        F.get("__lo", i).alias("lo"), F.get("__hi", i).alias("hi"),
-        F.floor(pos[i]).cast("long").alias("k_lo"), F.ceil(pos[i]).cast("long").alias("k_hi"),
-        (pos[i] - F.floor(pos[i])).alias("frac")).alias(f"b{i}") for i in idx])
-    stats = sized_broadcast(stats, GROUP_BROADCAST_ROWS)
-    counted = base.join(stats, group).groupBy(group).agg(*[
-        F.struct(F.count_if(F.col("__v") < F.col(f"b{i}.lo")).alias("below"),
-                 F.count_if((F.col("__v") >= F.col(f"b{i}.lo")) & (F.col("__v") <= F.col(f"b{i}.hi"))).alias("inside"))
-        .alias(f"c{i}") for i in idx])
-    brackets = stats.join(counted, group)
-    widened = []
-    for i in idx:
-        ok = ((F.col(f"c{i}.below") <= F.col(f"b{i}.k_lo"))
-              & (F.col(f"c{i}.below") + F.col(f"c{i}.inside") > F.col(f"b{i}.k_hi")))
-        widened.append(F.struct(
-            F.lit(i).alias("i"),
-            F.when(ok, F.col(f"b{i}.lo")).otherwise(F.lit(float("-inf"))).alias("lo"),
-            F.when(ok, F.col(f"b{i}.hi")).otherwise(F.lit(float("inf"))).alias("hi"),
-            F.when(ok, F.col(f"c{i}.below")).otherwise(F.lit(0)).alias("below"),
-            F.col(f"b{i}.k_lo").alias("k_lo"), F.col(f"b{i}.k_hi").alias("k_hi"), F.col(f"b{i}.frac").alias("frac")))
-    plan = sized_broadcast(brackets.select(group, "n", F.inline(F.array(*widened))), GROUP_BROADCAST_ROWS)
-    cands = (base.join(plan, group)
-             .where((F.col("__v") >= F.col("lo")) & (F.col("__v") <= F.col("hi")))
-             .withColumn("__r", F.row_number().over(Window.partitionBy(group, "i").orderBy("__v")) - 1
-                         + F.col("below")))
-    picked = (cands.where((F.col("__r") == F.col("k_lo")) | (F.col("__r") == F.col("k_hi")))
-              .groupBy(group, "n", "i", "frac")
-              .agg(F.min("__v").alias("v_lo"), F.max("__v").alias("v_hi"))
-              .withColumn("q", F.col("v_lo") + (F.col("v_hi") - F.col("v_lo")) * F.col("frac")))
-    wide = picked.groupBy(group, "n").pivot("i", idx).agg(F.first("q"))
-    return wide.select(group, "n", *[F.col(str(i)).alias(f"q{i}") for i in idx])
+    spark = df.sparkSession
+    counts = (df.select(F.col(group).alias("g"), F.col(value).cast("double").alias("v")).where("v IS NOT NULL")
+              .groupBy("g", "v").agg(F.count(F.lit(1)).alias("c")))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spread = counts.repartitionByRange(tasks, "g", "v").withColumn("task", F.spark_partition_id())
+    spread = write_table_and_read(spark, spread, fresh_dir(spark, "value-counts"))
+    # One short row for each task and group that meet; values ascend with the tasks.
+    earlier = Window.partitionBy("g").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = (spread.groupBy("g", "task").agg(F.sum("c").alias("size"))
+              .withColumns({"start": F.coalesce(F.sum("size").over(earlier), F.lit(0)), "n": F.sum("size").over(Window.partitionBy("g"))}))
+    place = lambda p: (F.col("n") - 1) * F.lit(float(p))
+    wanted = F.array_distinct(F.flatten(F.array(*[F.array(F.floor(place(p)), F.ceil(place(p))) for p in probs])))
+    ranges = (ranges.withColumn("ranks", F.filter(wanted, lambda r: (r >= F.col("start")) & (r < F.col("start") + F.col("size"))))
+              .where(F.size("ranks") > 0).select(F.col("g").alias("own"), "task", "start", "n", "ranks"))
+    near = spread.join(ranges, (F.col("g").eqNullSafe(F.col("own"))) & (spread["task"] == ranges["task"])).drop(ranges["task"])
+    below = F.col("start") + F.sum("c").over(Window.partitionBy("g", "task").orderBy("v")) - F.col("c")
+    found = (near.withColumn("below", below)
+             .select("g", "n", "v", F.explode(F.filter("ranks", lambda r: (r >= F.col("below")) & (r < F.col("below") + F.col("c")))).alias("rank")))
+    at = lambda rank: F.max(F.when(F.col("rank") == rank, F.col("v")))
+    ends = found.groupBy("g", "n").agg(*[at(f(place(p))).alias(f"{name}{i}") for i, p in enumerate(probs) for name, f in (("lo", F.floor), ("hi", F.ceil))])
+    return ends.select(F.col("g").alias(group), "n", *[
+        (F.col(f"lo{i}") + (F.col(f"hi{i}") - F.col(f"lo{i}")) * (place(p) - F.floor(place(p)))).alias(f"q{i}") for i, p in enumerate(probs)])
 
 
 def approx_quantiles(df: DataFrame, group: str, value: str, probs: list[float],

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from pitchside.functions.nested import append_if_absent, literal_scalar, literal_true_keys, map_value
 from pitchside.functions.time import parse_wall_time
+from pitchside.operators.clean import fill_nulls, map_as_text, map_sentinel_to_null, project_leading_columns
 from pitchside.operators.dedup import earliest_per_key, latest_per_key, one_per_key
 from pitchside.session import fresh_dir, sized_broadcast
 from pitchside.sources import storage
@@ -29,6 +30,9 @@ BUSINESS_COLUMNS = ["business_id", "name", "address", "city", "state", "postal_c
                     "stars", "review_count", "categories", "noise_level", "ambience", "parking"]
 USER_COLUMNS = ["user_id", "name", "review_count", "useful", "funny", "cool", "average_stars"]
 FIX_BROADCAST_ROWS = 1_000_000
+# The directory export's own columns, business_id to hours, and its word for a missing value.
+EXPORT_WIDTH = 14
+MISSING = "None"
 
 
 def latest_state_fixes(state_fixes: DataFrame) -> DataFrame:
@@ -117,6 +121,20 @@ def attribute_summary(businesses: DataFrame) -> DataFrame:
             .groupBy("state", "kind", "tag").agg(F.count(F.lit(1)).alias("businesses")))
 
 
+def flatten_export(export: DataFrame) -> DataFrame:
+    """The directory export as a flat table that any tool can load: text and numbers only, no nulls in text.
+
+    The export carries its columns twice under the same names, the second time
+    empty; the first ones are kept.  Attributes and opening hours become JSON
+    text, where an attribute given as the text ``None`` is null.  All other
+    missing text reads ``None``.  Repeated rows are all kept.
+    """
+    first = project_leading_columns(export, EXPORT_WIDTH)
+    flat = (first.withColumn("attributes", map_as_text(map_sentinel_to_null("attributes", MISSING)))
+            .withColumn("hours", map_as_text("hours")))
+    return fill_nulls(flat, MISSING)
+
+
 class DirectoryChain:
     """The five cleaning jobs, each reading the key tables that the jobs before it published under ``root``.
 

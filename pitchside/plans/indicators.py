@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchside.operators import kpi
+from pitchside.operators.dedup import row_fingerprint
 from pitchside.operators.recommend import contains_ignore_case
 from pitchside.plans.sites import ETL_SITES_SQL, sites_frame
 from pitchside.session import sized_broadcast
@@ -22,14 +23,19 @@ def places_of_kind(spark: SparkSession, tables_dir: str, word: str) -> DataFrame
             .select("gmap_id", "nearest_venue").join(venues, "nearest_venue").select("gmap_id", "city"))
 
 
+def distinct_facts(reviews: DataFrame, facts: list[str]) -> DataFrame:
+    """The given columns of the distinct reviews; copies are told by a fingerprint, so no text is shuffled."""
+    return reviews.select(*facts, row_fingerprint(REVIEW_FLAT_COLUMNS).alias("fingerprint")).distinct().drop("fingerprint")
+
+
 def run_kpi_negative_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
-    reviews = Tables(spark, tables_dir).place_reviews.select(*REVIEW_FLAT_COLUMNS).distinct()
-    return kpi.monthly_negative_kpi(reviews)
+    return kpi.monthly_negative_kpi(distinct_facts(Tables(spark, tables_dir).place_reviews, ["time", "rating"]))
 
 
 def run_kpi_restaurant_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
-    reviews = Tables(spark, tables_dir).place_reviews.select(*REVIEW_FLAT_COLUMNS).distinct()
-    return kpi.demand_kpi(reviews, places_of_kind(spark, tables_dir, "restaurant"))
+    places = places_of_kind(spark, tables_dir, "restaurant")
+    reviews = Tables(spark, tables_dir).place_reviews.join(places.select("gmap_id"), "gmap_id", "left_semi")
+    return kpi.demand_kpi(distinct_facts(reviews, ["gmap_id", "time"]), places)
 
 
 def run_kpi_hotel_growth(spark: SparkSession, tables_dir: str) -> DataFrame:

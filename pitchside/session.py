@@ -41,6 +41,17 @@ def apply_defaults(spark: SparkSession) -> None:
         spark.conf.set(key, value)
 
 
+def keep_stream_state_on_disk(spark: SparkSession) -> None:
+    """Let new streams hold their state in RocksDB on the executors' disks instead of their memory.
+
+    A provider that the session already names stays, and a resumed stream goes on with the one it began with.
+    """
+    key = "spark.sql.streaming.stateStore.providerClass"
+    if spark.conf.get(key).endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for written tables and checkpoints.
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from pitchside.plans.directory import explode_checkins
+from pitchside.session import keep_stream_state_on_disk
 
 CHECKIN_SCHEMA = T.StructType([T.StructField("business_id", T.StringType()), T.StructField("date", T.StringType())])
 
@@ -20,6 +21,7 @@ CHECKIN_SCHEMA = T.StructType([T.StructField("business_id", T.StringType()), T.S
 def run_incremental_checkins(spark: SparkSession, source_dir: str, business_keys: DataFrame, checkpoint_dir: str,
                              output_dir: str, file_format: str = "parquet") -> None:
     """Append the new distinct (business_id, checkin_ts) events of kept businesses to ``output_dir``."""
+    keep_stream_state_on_disk(spark)
     stream = spark.readStream.schema(CHECKIN_SCHEMA).format(file_format).load(source_dir)
     kept = stream.join(business_keys.select("business_id"), "business_id", "left_semi")
     events = explode_checkins(kept).dropDuplicates(["business_id", "checkin_ts"])

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from pitchside.operators.dedup import row_fingerprint
 from pitchside.operators.stats import month_of, utc_date_of_millis
 from pitchside.plans.place_reviews import flatten_reviews
+from pitchside.session import keep_stream_state_on_disk
 from pitchside.sources import storage
 from pitchside.sources.tables import PLACE_REVIEWS_SCHEMA, REVIEW_FLAT_COLUMNS
 
@@ -65,10 +66,11 @@ def latest_result(spark: SparkSession, result_dir: str, schema: str) -> DataFram
 def run_clean_reviews_stream(spark: SparkSession, source_dir: str, checkpoint_dir: str, output_dir: str) -> None:
     """Flatten newly landed shards and append each review not seen before to the cleaned table.
 
-    Dedup state holds one fingerprint per distinct review, so a copy that
+    Dedup state holds one fingerprint per distinct review, on disk, so a copy that
     lands in a much later shard is still recognised; the file sink and the
     checkpoint together make each append exactly-once across restarts.
     """
+    keep_stream_state_on_disk(spark)
     flat = flatten_reviews(review_stream(spark, source_dir))
     deduped = (flat.withColumn("row_fp", row_fingerprint(CLEAN_COLUMNS))
                .dropDuplicates(["row_fp"]))

@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from pitchside.operators import clean
+from pitchside.plans import directory
 from pitchside.plans.directory import DirectoryChain
 from pitchside.session import fresh_dir
 
@@ -78,3 +79,22 @@ def test_only_needed_directory_jobs_run_and_changed_input_runs_them_again(spark,
     checkins.union(checkins.limit(1)).write.mode("overwrite").parquet(f"{tables}/biz_checkins.parquet")
     chain.run(until="checkins")
     assert runs == ["business", "checkins", "checkins"]
+
+
+def test_flat_export_keeps_odd_values_as_json(spark):
+    schema = ("business_id string, name string, address string, city string, state string, postal_code string, latitude double, "
+              "longitude double, stars double, review_count long, is_open long, attributes map<string,string>, categories string, "
+              "hours map<string,string>")
+    text = 'a"b\\c/d\t\n\x01é😀 '
+    rows = [("b", text, "", None, " ", "1", 1.0, None, 4.5, 2, 1, {"é": "None", "Z": " None", "a": None, "b": text}, None, {"Mon": "None", "Fri": None}),
+            ("b", None, "x", "y", "z", "1", 1.0, 2.0, 4.5, 2, 1, {}, "c", None)]
+    own = spark.createDataFrame(rows, schema)
+    twice = own.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in own.schema])
+    flat = directory.flatten_export(twice)
+    assert flat.columns == own.columns
+    odd, plain = flat.orderBy("city").collect()
+    assert (odd.name, odd.address, odd.city, odd.state, odd.longitude, odd.categories) == (text, "", "None", " ", None, "None")
+    assert odd.attributes == '{"Z":" None","a":null,"b":"a\\"b\\\\c/d\\t\\n\\u0001é😀 ","é":null}'
+    assert odd.hours == '{"Fri":null,"Mon":"None"}'
+    assert (plain.name, plain.attributes, plain.hours) == ("None", "{}", "None")
+    assert directory.flatten_export(twice.limit(0)).count() == 0

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pitchside.functions import geo as geo_fn
 from pitchside.functions.nested import append_if_absent, literal_scalar, literal_true_keys
+from pitchside.functions.numeric import percent_of
 from pitchside.functions.text import strip_tokens, term_counts, word_tokens
 from pitchside.operators import geo, profile, rating, recommend, sampling, sentiment, stats, text
 from pitchside.operators.dedup import earliest_per_key, latest_per_key, one_per_key
@@ -233,16 +234,17 @@ def test_sample_is_exact_repeatable_and_partitioning_free(spark):
 def test_exact_quantiles_match_interpolated_quantiles(spark):
     rng = random.Random(5)
     rows = [("g", rng.gauss(0, 1)) for _ in range(2001)] + [("h", float(v)) for v in (1, 2, 3, 4)]
+    rows += [("one", 7.5)] * 3 + [("one", None)] + [(None, float(v // 40)) for v in range(100)]
     got = {r["g"]: (r["q0"], r["q1"]) for r in stats.exact_quantiles(
-        spark.createDataFrame(rows, "g string, v double"), "g", "v", [0.5, 0.9], accuracy=100).collect()}
+        spark.createDataFrame(rows, "g string, v double"), "g", "v", [0.5, 0.9]).collect()}
 
     def q(vals, p):
         vals = sorted(vals)
         pos = (len(vals) - 1) * p
         lo = math.floor(pos)
         return vals[lo] + (vals[min(lo + 1, len(vals) - 1)] - vals[lo]) * (pos - lo)
-    for g in ("g", "h"):
-        vals = [v for k, v in rows if k == g]
+    for g in ("g", "h", "one", None):
+        vals = [v for k, v in rows if k == g and v is not None]
         assert got[g][0] == pytest.approx(q(vals, 0.5)) and got[g][1] == pytest.approx(q(vals, 0.9))
 
 
@@ -324,7 +326,9 @@ def test_batch_answers_equal_single_searches(spark):
           rng.randrange(0, 40) / 8, rng.choice([None, 3.5, 4.0, rng.random()])) for i in range(300)],
         "gmap_id string, nearest_venue string, category string, price string, distance_miles double, predicted_rating double")
     asked = [(None, None, None, None), ("West", "pizza", "$", 2.5), ("", "%", "", 1.0), ("East", "50%", None, 0.0), ("west", None, None, 5.0),
-             (None, "cafe", "$", 0.3), ("West", None, None, -1.0), ("West", None, None, 2.5)]
+             (None, "cafe", "$", 0.3), ("West", None, None, -1.0), ("West", None, None, 2.5),
+             (None, None, None, 1e10), ("East", None, None, 1e300), ("East", None, "$", float("inf")), (None, None, None, -1e10),
+             ("West", "cafe", None, 4.01), ("West", None, None, 5.0001)]
     requests = spark.createDataFrame([(i, *a) for i, a in enumerate(asked)],
                                      "request_id int, venue string, category string, price string, max_miles double")
     got = {}
@@ -341,3 +345,19 @@ def test_a_trend_only_compares_adjoining_months(spark):
     sites = spark.createDataFrame([("g", "West Field")], "gmap_id string, nearest_venue string")
     trend = venue_rating_trend(sites, reviews, venues_df(spark)).orderBy("month").collect()
     assert [(r["previous_mean"], r["pct_change"]) for r in trend] == [(None, None), (4.0, -50.0), (None, None)]
+
+
+def test_percentages_see_exact_halves(spark):
+    counts = spark.createDataFrame([(203, 20_000), (201, 20_000), (1, 3), (0, 5), (5, 5), (1, 0)], "part long, whole long")
+    assert [r[0] for r in counts.select(percent_of("part", "whole")).collect()] == [1.02, 1.0, 33.33, 0.0, 100.0, None]
+
+
+def test_copies_are_counted_over_nested_and_missing_values(spark):
+    rows = [(None, "a", [1]), ("a", None, [1]), (None, "a", [1]), (None, "a", None), (None, "a", []), ("", "a", [1])]
+    df = spark.createDataFrame(rows, "x string, y string, z array<int>")
+    got = profile.duplicate_count(df, {"all": ["x", "y", "z"], "y": ["y"]}).collect()
+    assert sorted(map(tuple, got)) == [("all", 6, 1), ("y", 6, 4)]
+    assert sorted(map(tuple, profile.duplicate_count(df.limit(0), {"all": ["x"]}).collect())) == [("all", 0, 0)]
+    assert {r.column_name: r.dup_cells for r in profile.duplicate_profile(df).collect()} == {"x": 0, "y": 1, "z": 1}
+    funnel = profile.usable_rows_funnel(df, ["y", "z"]).first()
+    assert (funnel["rows"], funnel.complete_rows, funnel.distinct_rows) == (6, 4, 2)
