@@ -1,16 +1,18 @@
 """Document probabilities from a lattice of subword pieces.
 
-A unigram model over an existing piece vocabulary gives each word the sum of
-the probabilities of all its segmentations.  Whole words of the training
-documents are pieces too: a word keeps its own share of the corpus less a
-discount, and the subword lattice shares out what the discounts leave, so that
-unseen words are possible.  There is one such model for each group of
-documents (each language, say), and a document's probability is the mean over
-the groups, weighted by their size; no label is needed to score a document.
-
-The piece probabilities are fitted by a few rounds of expectation and
-maximisation over the table of distinct words, so a round costs the size of
-the vocabulary rather than that of the corpus.
+A word's probability is the sum over all its segmentations into pieces.  The
+pieces are those of an existing vocabulary and the whole words of the training
+documents.  A whole word weighs its share of the corpus less a discount, and
+the vocabulary's pieces share out what the discounts leave.  Among them the
+vocabulary's own scores decide, as far as the corpus doesn't say otherwise:
+they count like ``VOCABULARY_USES`` uses, to which a few rounds of expectation
+and maximisation over the distinct words add those of the corpus.
+
+There is one such model for each group of documents (each language, say), and
+a document's probability is the mean over the groups, weighted by their size;
+no label is needed to score a document.  The pieces in a word are looked up
+once for all groups.  Words are handled in portions of so many bytes, so that
+text written without spaces needs no more memory than any other.
 
 Each document also gets the smoothed word-unigram score as a baseline.  Words
 that make up at least ``FREQUENT_SHARE`` of the corpus (there can be at most
@@ -42,6 +44,7 @@ FREQUENT_SHARE = 1e-6
 # With more groups than this the share grows in proportion.
 FREQUENT_GROUPS = 8
 ROUNDS = 3
+VOCABULARY_USES = 300
 
 
 def vocabulary_pieces(name: str = "piece_bpe_32k.model", folder: str | None = None) -> list[bytes]:
@@ -92,7 +95,8 @@ def _expect(batches: Iterator[pa.RecordBatch], models) -> Iterator[pa.RecordBatc
 
 
 def fit_pieces(counted: DataFrame, models: list[PieceModel], rounds: int = ROUNDS) -> list[PieceModel]:
-    """Fit each group's piece probabilities to the distinct words that it has."""
+    """Fit each group's piece probabilities to the distinct words that it has, beginning with the given ones."""
+    given = [VOCABULARY_USES * np.exp(model.log_p) for model in models]
     for _ in range(rounds):
         shared = counted.sparkSession.sparkContext.broadcast(models)
         rows = (counted.drop("n").mapInArrow(partial(_expect, models=shared), "group long, piece long, uses double")
@@ -100,8 +104,7 @@ def fit_pieces(counted: DataFrame, models: list[PieceModel], rounds: int = ROUND
         group, piece, more = (np.asarray(rows.column(c)) for c in ("group", "piece", "uses"))
         fitted = []
         for g, model in enumerate(models):
-            # A little for every piece, so that none is impossible in other documents.
-            uses = np.full(len(model.keys), 0.01)
+            uses = given[g].copy()
             uses[piece[group == g]] += more[group == g]
             fitted.append(replace(model, log_p=np.log(uses / uses.sum())))
         models = fitted
@@ -118,10 +121,13 @@ class GroupModel:
     distinct: int
     documents: int
 
-    def log_p(self, items: list[bytes], counts: np.ndarray) -> np.ndarray:
-        """log10 of each word's probability; an unseen word and an end are counted once more than they occurred."""
+    def log_p(self, counts: np.ndarray, in_pieces: np.ndarray) -> np.ndarray:
+        """log10 of each word's probability from its count and its log probability in vocabulary pieces.
+
+        An unseen word and an end are counted once more than they occurred.
+        """
         whole = np.maximum(counts - self.discount, 0)
-        spare = np.log(self.discount * self.distinct + 1) + self.pieces.log_likelihood(items)
+        spare = np.log(self.discount * self.distinct + 1) + in_pieces
         return (np.logaddexp(np.log(np.maximum(whole, 1e-300)), spare) - np.log(self.tokens + self.documents + 2)) / np.log(10)
 
     def log_end(self) -> float:
@@ -136,8 +142,8 @@ def _score_words(batches: Iterator[pa.RecordBatch], models) -> Iterator[pa.Recor
         row, group, n = _group_counts(batch)
         counts = np.zeros((len(models.value), len(items)), np.int64)
         counts[group, row] = n
-        texts = items.to_pylist()
-        log_p = _lists([m.log_p(texts, c) for m, c in zip(models.value, counts)])
+        in_pieces = models.value[0].pieces.log_likelihoods(items.to_pylist(), [m.pieces.log_p for m in models.value])
+        log_p = _lists([m.log_p(c, p) for m, c, p in zip(models.value, counts, in_pieces)])
         yield pa.record_batch([pa.array(keys.view(np.int64)), batch.column("n"), pa.array(counts.sum(axis=0)), log_p],
                               names=["key", "n", "n_train", "log_p"])
 
@@ -149,6 +155,11 @@ def _lists(columns: list[np.ndarray], empty: int = 0) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.concatenate([ends, np.full(empty, ends[-1])]), pa.int32()), pa.array(values.ravel()))
 
 
+def _sums(owners: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+    """Each owner's sum; ``bincount`` alone gives whole numbers where there is nothing to add."""
+    return np.bincount(owners, values, size).astype(float)
+
+
 def _score_texts(batches: Iterator[pa.RecordBatch], frequent) -> Iterator[pa.RecordBatch]:
     """A row for each text with the sums over its frequent words, and one for each rarer word in it."""
     keys, known, base, log_p = frequent.value
@@ -166,11 +177,12 @@ def _score_texts(batches: Iterator[pa.RecordBatch], frequent) -> Iterator[pa.Rec
                 # A text's own row has a key that only spreads it over the join.
                 pa.array(np.concatenate([np.asarray(piece.column("row")), hashes[rare].view(np.int64)])),
                 padded(np.ones(size, np.int64)), padded(found.counts()), padded(np.bincount(mine[known[at]], minlength=size)),
-                padded(np.bincount(mine, base[at], size)), _lists([np.bincount(mine, v[at], size) for v in log_p], len(rare)),
+                padded(_sums(mine, base[at], size)), _lists([_sums(mine, v[at], size) for v in log_p], len(rare)),
             ], names=["doc_id", "row", "key", "texts", "n_words", "n_known", "base", "own_log_p"])
 
 
-def score_documents(docs: DataFrame, train: Column, group: Column | None = None, pieces: list[bytes] | None = None) -> DataFrame:
+def score_documents(docs: DataFrame, train: Column, group: Column | None = None, pieces: list[bytes] | None = None,
+                    rounds: int = ROUNDS) -> DataFrame:
     """Score documents (doc_id, text) by a piece lattice fitted to those where ``train`` is true.
 
     ``group`` tells training documents apart by language or the like; every
@@ -201,7 +213,7 @@ def score_documents(docs: DataFrame, train: Column, group: Column | None = None,
 
     start = PieceModel.of(pieces or vocabulary_pieces())
     models = []
-    for g, fitted in enumerate(fit_pieces(counted, [start] * len(groups))):
+    for g, fitted in enumerate(fit_pieces(counted, [start] * len(groups), rounds)):
         total, distinct, once, twice = seen.get(g, (0, 0, 0, 0))
         models.append(GroupModel(fitted, once / (once + 2 * twice) if once and twice else 0.5, total, distinct, ends[g]))
     scored = stored(counted.mapInArrow(partial(_score_words, models=spark.sparkContext.broadcast(models)),

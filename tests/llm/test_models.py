@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import samples
-from pitchside.llm import boosted_trees, decontamination, language_id, lm_scoring, perplexity, quality_classifier
+from pitchside.llm import boosted_trees, decontamination, language_id, lattice, lm_scoring, perplexity, quality_classifier
 from pitchside.llm.folds import fold
 from pitchside.llm.lattice import PieceModel
 from pitchside.llm.words import find_words
@@ -152,6 +152,50 @@ def test_long_pieces_count_too():
     assert model.expected_uses([word.encode()], np.ones(1)).max() == pytest.approx(1)
 
 
+def test_long_words_are_walked_like_short_ones(monkeypatch):
+    rng = np.random.default_rng(3)
+    model = PieceModel.of([b" a", b"ab", b"ba", b"bab", b"aa"])
+    items = [bytes(rng.choice([97, 98], n).tolist()) for n in (1, 2, 3, 700, 701, 40)]
+    plain = []
+    for word in items:
+        ways = [0.0]
+        for end in range(1, len(word) + 2):
+            known = dict(zip(model.keys.tolist(), model.log_p.tolist()))
+            keys = {a: int(lattice._whole([(b" " + word)[a:end]]).hashes()[0]) for a in range(max(0, end - 3), end)}
+            ways.append(np.logaddexp.reduce([ways[a] + known[k] for a, k in keys.items() if k in known]))
+        plain.append(ways[-1])
+    uses = model.expected_uses(items, np.ones(6))
+    for pieces in (0, 10**9):
+        monkeypatch.setattr(lattice, "SCALAR_PIECES", pieces)
+        assert model.log_likelihood(items).tolist() == pytest.approx(plain)
+        assert model.expected_uses(items, np.ones(6)) == pytest.approx(uses)
+    monkeypatch.setattr(lattice, "CHUNK_BYTES", 50)
+    assert model.log_likelihood(items).tolist() == pytest.approx(plain)
+
+
+def test_score_is_the_sum_over_all_segmentations(spark):
+    rows = [(1, "ab ab ba", None), (2, "ab abab", None), (3, "ba ab bb", None), (4, None, None), (5, "ab aab éb", None)]
+    given = [b" ab", b"ab", b" b", b"b"]
+    pieces = list(dict.fromkeys([*given, *(bytes([b]) for b in range(256))]))
+    weight = {p: 1 / (i + 10) for i, p in enumerate(pieces)}
+    share = {p: w / sum(weight.values()) for p, w in weight.items()}
+    seen = Counter(w for _, text, _ in rows[:4] for w in samples.words(text or ""))
+    once, twice = (sum(n == k for n in seen.values()) for k in (1, 2))
+    discount, total = once / (once + 2 * twice), sum(seen.values()) + 4 + 2
+
+    def chance(word):
+        data, result = b" " + word.encode(), max(seen[word] - discount, 0)
+        for cuts in product([False, True], repeat=len(data) - 1):
+            ends = [i + 1 for i, c in enumerate(cuts) if c] + [len(data)]
+            result += (discount * len(seen) + 1) * math.prod(share.get(data[a:b], 0) for a, b in zip([0, *ends], ends))
+        return math.log10(result / total)
+
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    scored = lm_scoring.score_documents(docs, F.col("doc_id") < 5, pieces=given, rounds=0).collect()
+    want = {i: sum(map(chance, samples.words(text or ""))) + math.log10(5 / total) for i, text, _ in rows}
+    assert {r["doc_id"]: r["score"] for r in scored} == pytest.approx(want)
+
+
 def test_document_scores(spark):
     train = fold(5) != 1
     rows = [*ROWS, (None, "no id", "en", "x", 1)]
