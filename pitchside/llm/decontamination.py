@@ -4,8 +4,8 @@ Benchmark items are normalised to lower-case alphanumeric words and cut into
 n-grams (a shorter item is one n-gram).  Their hashes form a sorted array that
 is broadcast to the tasks; every word window of every document is looked up in
 it, and each hit is verified word by word.  Items are taken in blocks of
-bounded size, each block being one more pass in the same stage, so neither the
-driver nor a task ever holds a benchmark larger than ``ITEM_BYTES``.
+``ITEM_BYTES``.  A stage looks for a few blocks; what it found is written before
+the next ones, so neither the driver nor a task holds more of a large benchmark.
 """
 
 from __future__ import annotations
@@ -21,11 +21,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pitchside.llm import words
+from pitchside.llm.stored import stored
 from pitchside.sources.tables import read_table
 
 # Bytes of benchmark text that one broadcast index covers.
 ITEM_BYTES = 4 << 20
+# Blocks that one stage looks for; each has a Python worker of its own.
+STAGE_BLOCKS = 4
 
+# What was found in each document so far; no column of the caller's has this name.
+HITS_COLUMN = "__benchmark_hits"
 HITS = "array<struct<first: int, width: int, item: string>>"
 HITS_ARROW = pa.list_(pa.struct([("first", pa.int32()), ("width", pa.int32()), ("item", pa.string())]))
 
@@ -36,6 +41,8 @@ class ItemIndex:
 
     items: list[str]
     found: words.Words
+    owners: np.ndarray
+    data: bytes
     widths: dict[int, tuple[np.ndarray, np.ndarray]]
 
     @classmethod
@@ -50,11 +57,11 @@ class ItemIndex:
             keys = words.window_hashes(hashes, width)[places]
             order = np.argsort(keys, kind="stable")
             widths[width] = keys[order], places[order]
-        return cls(items, found, widths)
+        return cls(items, found, owners, found.data.tobytes(), widths)
 
     def hits(self, text: words.Words) -> Iterator[tuple[int, int, int]]:
         """(place of the first word, width, item number) of each verified n-gram."""
-        hashes, owners = text.hashes(), self.found.owners()
+        hashes, data = text.hashes(), text.data.tobytes()
         for width, (keys, places) in self.widths.items():
             starts = words.window_starts(text.bounds, width)
             wanted = words.window_hashes(hashes, width)[starts]
@@ -62,10 +69,16 @@ class ItemIndex:
             hit = np.flatnonzero(keys[np.minimum(low, len(keys) - 1)] == wanted)
             high = np.searchsorted(keys, wanted[hit], "right")
             for start, a, b in zip(starts[hit].tolist(), low[hit].tolist(), high.tolist()):
-                passage = text.bytes_at(np.arange(start, start + width))
-                for item in {int(owners[p]): p for p in places[a:b].tolist()}.items():
-                    if self.found.bytes_at(np.arange(item[1], item[1] + width)) == passage:
-                        yield start, width, item[0]
+                passage = _passage(text, data, start, width)
+                for item, place in {int(self.owners[p]): p for p in places[a:b].tolist()}.items():
+                    if _passage(self.found, self.data, place, width) == passage:
+                        yield start, width, item
+
+
+def _passage(found: words.Words, data: bytes, first: int, width: int) -> list[bytes]:
+    """Words ``first`` to ``first + width``, cut out of the bytes of all texts."""
+    run = slice(first, first + width)
+    return [data[a:b] for a, b in zip(found.starts[run].tolist(), found.ends[run].tolist())]
 
 
 def _scan(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch]:
@@ -73,11 +86,11 @@ def _scan(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch]
     for batch in batches:
         for piece in words.slices(batch):
             text = words.find_words(piece.column("text"), words.ALPHANUMERIC, fold=True)
-            hits = piece.column("hits").to_pylist()
+            hits = piece.column(HITS_COLUMN).to_pylist()
             for start, width, item in index.hits(text):
                 row = int(np.searchsorted(text.bounds, start, "right")) - 1
                 hits[row] = [*(hits[row] or ()), {"first": start - int(text.bounds[row]), "width": width, "item": index.items[item]}]
-            yield piece.set_column(piece.schema.get_field_index("hits"), "hits", pa.array(hits, HITS_ARROW))
+            yield piece.set_column(piece.schema.get_field_index(HITS_COLUMN), HITS_COLUMN, pa.array(hits, HITS_ARROW))
 
 
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,7 +98,7 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for piece in words.slices(batch):
             text = words.find_words(piece.column("text"), words.ALPHANUMERIC)
-            hits = piece.column("hits").to_pylist()
+            hits = piece.column(HITS_COLUMN).to_pylist()
             found = [(h["first"] + int(text.bounds[row]), h["width"]) for row, own in enumerate(hits) for h in own or ()]
             gone = np.zeros(len(text.starts), bool)
             for width in {w for _, w in found}:
@@ -96,7 +109,7 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             cleaned = pa.LargeStringArray.from_buffers(len(piece), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(text.data[keep]))
             n_hit = np.diff(np.concatenate([[0], np.cumsum(gone)])[text.bounds])
             items = [sorted({h["item"] for h in own or ()}) for own in hits]
-            others = [n for n in piece.schema.names if n not in ("text", "hits")]
+            others = [n for n in piece.schema.names if n not in ("text", HITS_COLUMN)]
             yield pa.record_batch(
                 [*(piece.column(n) for n in others), cleaned.cast(pa.string()), pa.array(text.counts()), pa.array(n_hit), pa.array(items, pa.list_(pa.string()))],
                 names=[*others, "text", "n_words", "n_hit", "items"])
@@ -123,12 +136,14 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, ngram: int = 10) -
     """
     spark = docs.sparkSession
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item"), "text").where("text IS NOT NULL").distinct()
-    marked = docs.drop("n_words", "n_hit", "items").withColumn("hits", F.lit(None).cast(HITS))
+    marked = docs.drop("n_words", "n_hit", "items").withColumn(HITS_COLUMN, F.lit(None).cast(HITS))
     schema = marked.schema
-    for names, texts in _blocks(items):
+    for number, (names, texts) in enumerate(_blocks(items)):
+        if number and number % STAGE_BLOCKS == 0:
+            marked = stored(marked, "benchmark-hits")
         shared = spark.sparkContext.broadcast(ItemIndex.build(names, texts, ngram))
         marked = marked.mapInArrow(partial(_scan, shared=shared), schema)
-    others = [f for f in schema if f.name not in ("text", "hits")]
+    others = [f for f in schema if f.name not in ("text", HITS_COLUMN)]
     result = T.StructType(others).add("text", "string").add("n_words", "long").add("n_hit", "long").add("items", T.ArrayType(T.StringType()))
     return marked.mapInArrow(_measure, result)
 

@@ -28,6 +28,8 @@ from pitchside.llm import keyed, words
 from pitchside.sources.tables import read_table
 
 FOUND = "owner long, found binary"
+# Repeated windows of each document; no column of the caller's has this name.
+FOUND_COLUMN = "__repeats"
 
 
 def _found(column: pa.Array, dtype=np.uint64) -> tuple[np.ndarray, np.ndarray]:
@@ -87,7 +89,7 @@ def _extensions(batches: Iterator[pa.RecordBatch], block: int, window: int, buck
                 hashes, owners = found.hashes(), found.owners()
                 short = words.window_starts(found.bounds, block)
                 keys = words.window_hashes(hashes, block)[short].astype(np.uint32).astype(np.uint64)
-                hits = short[_members(keys, owners[short], *(lambda k, r: (k.astype(np.uint64), r))(*_found(piece.column("found"), np.uint32)))]
+                hits = short[_members(keys, owners[short], *(lambda k, r: (k.astype(np.uint64), r))(*_found(piece.column(FOUND_COLUMN), np.uint32)))]
                 reach = window - block
                 near = words.spread(hits, reach + 1, len(owners) + reach)[reach:]
                 places = words.window_starts(found.bounds, window)
@@ -112,7 +114,7 @@ def _cut(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBa
             found = words.find_words(piece.column("text"))
             places = words.window_starts(found.bounds, window)
             keys = words.window_hashes(found.hashes(), window)[places]
-            repeats = places[_members(keys, found.owners()[places], *_found(piece.column("found")))]
+            repeats = places[_members(keys, found.owners()[places], *_found(piece.column(FOUND_COLUMN)))]
             gone = words.spread(repeats, window, len(found.starts))
             # A removed word takes the white space after it along.
             until = np.append(found.starts[1:], len(found.data))
@@ -121,8 +123,8 @@ def _cut(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBa
             offsets = np.concatenate([[0], np.cumsum(keep)])[found.offsets]
             texts = pa.LargeStringArray.from_buffers(len(piece), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(found.data[keep]))
             removed = np.diff(np.concatenate([[0], np.cumsum(gone)])[found.bounds])
-            columns = [c for i, c in enumerate(piece.columns) if piece.schema.names[i] not in ("text", "found")]
-            names = [n for n in piece.schema.names if n not in ("text", "found")]
+            columns = [c for i, c in enumerate(piece.columns) if piece.schema.names[i] not in ("text", FOUND_COLUMN)]
+            names = [n for n in piece.schema.names if n not in ("text", FOUND_COLUMN)]
             yield pa.record_batch([*columns, texts.cast(pa.string()), pa.array(found.counts()), pa.array(removed)],
                                   names=[*names, "text", "n_words", "n_removed"])
 
@@ -141,20 +143,20 @@ def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
         raise ValueError("window must be an odd number of words, three at least")
     spark = docs.sparkSession
     block, buckets = (window + 1) // 2, keyed.bucket_count(spark)
-    docs = docs.drop("found", "n_words", "n_removed")
+    docs = docs.drop("n_words", "n_removed")
     # All three uses below plan the same exchange, so Spark shuffles the texts once.
     known = docs.where("doc_id IS NOT NULL").repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "doc_id")
 
     def answers(packed: DataFrame, match) -> DataFrame:
         rows = packed.groupBy("bucket").applyInArrow(match, FOUND)
-        return rows.groupBy(F.col("owner").alias("doc_id")).agg(F.collect_list("found").alias("found"))
+        return rows.groupBy(F.col("owner").alias("doc_id")).agg(F.collect_list("found").alias(FOUND_COLUMN))
 
     probes = known.mapInArrow(partial(_probes, block=block, buckets=buckets), keyed.PACKED)
     candidates = known.join(answers(probes, _anchored), "doc_id")
     windows = candidates.mapInArrow(partial(_extensions, block=block, window=window, buckets=buckets), keyed.PACKED)
     marked = known.join(answers(windows, _repeated), "doc_id", "left").unionByName(
-        docs.where("doc_id IS NULL").withColumn("found", F.lit(None).cast("array<binary>")))
-    others = [f for f in marked.schema if f.name not in ("text", "found")]
+        docs.where("doc_id IS NULL").withColumn(FOUND_COLUMN, F.lit(None).cast("array<binary>")))
+    others = [f for f in marked.schema if f.name not in ("text", FOUND_COLUMN)]
     result = T.StructType(others).add("text", "string").add("n_words", "long").add("n_removed", "long")
     return marked.mapInArrow(partial(_cut, window=window), result)
 
