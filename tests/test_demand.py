@@ -59,3 +59,14 @@ def test_search_demand_gaps(spark):
                                      "request_id long, venue string, category string, price string, max_miles double")
     rows = {(r["venue"], r["category"]): tuple(r)[2:] for r in demand.search_demand_gaps(requests, scored).collect()}
     assert rows == {("West", "pizza"): (2, 1, 0.5), (None, None): (2, 1, 0.5)}
+
+
+def test_reviewers_near_two_venues_are_shared_once(spark):
+    from pitchside.plans.activity import reviewer_overlap
+    venues = spark.createDataFrame([("C", 1, 0.0, 0.0), ("A", 2, 0.0, 1.0), ("B", 3, 0.0, 2.0)], "venue string, venue_ord int, latitude double, longitude double")
+    sites = spark.createDataFrame([("c1", "C"), ("c2", "C"), ("a1", "A")], "gmap_id string, nearest_venue string")
+    rows = [("u", "c1", 5), ("u", "c2", 1), ("u", "a1", 2), ("u", "a1", 2), ("v", "c1", 3), ("w", "a1", None), (None, "a1", 4), ("x", "far", 4)]
+    reviews = spark.createDataFrame(rows, "user_id string, gmap_id string, rating int")
+    got = {(r.venue_a, r.venue_b): (round(r.distance_miles), r.reviewers_a, r.reviewers_b, r.shared_reviewers)
+           for r in reviewer_overlap(sites, reviews, venues).collect()}
+    assert got == {("C", "A"): (69, 2, 1, 1), ("C", "B"): (138, 2, 0, 0), ("A", "B"): (69, 1, 0, 0)}
