@@ -3,6 +3,9 @@
 import math
 import random
 
+import pytest
+
+from pitchside.operators import neighbours
 from pitchside.operators.neighbours import nearest_alike
 from pitchside.plans import demand
 
@@ -15,7 +18,17 @@ def km(a, b):
     return 2 * 6371 * math.asin(math.sqrt(min(h, 1)))
 
 
-def test_nearest_alike_equals_all_pairs(spark):
+def nearest_of_all(rows):
+    want = {}
+    for a in rows:
+        near = sorted((km(a, b), b[0]) for b in rows if a[3] and b[3] == a[3] and b[0] != a[0] and km(a, b) <= 5)[:5]
+        want.update({(a[0], r): (b, round(d, 6)) for r, (d, b) in enumerate(near, 1)})
+    return want
+
+
+@pytest.mark.parametrize("crowd", [100, 8])
+def test_nearest_alike_equals_all_pairs(spark, monkeypatch, crowd):
+    monkeypatch.setattr(neighbours, "CROWD", crowd)
     rng = random.Random(3)
     centres = [(40.0, -75.0, 0.05), (40.0, -75.0, 0.002), (66.0, 179.99, 0.05), (89.97, 10.0, 0.03), (-33.0, 18.0, 0.0)]
     rows = []
@@ -23,12 +36,18 @@ def test_nearest_alike_equals_all_pairs(spark):
         lat, lon, spread = rng.choice(centres)
         lon = (lon + rng.uniform(-1, 1) * spread * 3 + 180) % 360 - 180
         rows.append((f"s{i:03}", f"n{i}", 4.0, rng.choice(["Cafe", "Cafe", "Bar", "", None]), lat + rng.uniform(-1, 1) * spread, lon))
-    want = {}
-    for a in rows:
-        near = sorted((km(a, b), b[0]) for b in rows if a[3] and b[3] == a[3] and b[0] != a[0] and km(a, b) <= 5)[:5]
-        want.update({(a[0], r): (b, round(d, 6)) for r, (d, b) in enumerate(near, 1)})
     got = nearest_alike(spark.createDataFrame(rows + [("x", "x", 1.0, "Cafe", None, 1.0)], SITES)).collect()
-    assert {(r["gmap_id"], r["rank"]): (r["alternative_id"], round(r["distance_km"], 6)) for r in got} == want
+    assert {(r["gmap_id"], r["rank"]): (r["alternative_id"], round(r["distance_km"], 6)) for r in got} == nearest_of_all(rows)
+
+
+def test_dense_places_are_searched_in_smaller_circles(spark):
+    rng = random.Random(5)
+    site = lambda i, lat, lon: (f"s{i:04}", "n", 4.0, "Cafe", lat, lon)
+    close = [site(i, 40 + rng.uniform(0, 2e-3), -75 + rng.uniform(0, 2e-3)) for i in range(600)]
+    radii = neighbours.search_radii(spark.createDataFrame(close, SITES), "category", 5.0)
+    assert radii[-1] == 5.0 and 0.01 < radii[0] < 0.1
+    # Sites at one point can't be told apart by any radius.
+    assert neighbours.search_radii(spark.createDataFrame([site(i, 40.0, -75.0) for i in range(6)], SITES), "category", 5.0) == [5.0]
 
 
 def test_complaint_phrases(spark):
