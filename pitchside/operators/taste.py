@@ -35,6 +35,15 @@ def _keep(df: DataFrame, name: str) -> DataFrame:
     return write_table_and_read(df.sparkSession, df, fresh_dir(df.sparkSession, name))
 
 
+def _joined(left: DataFrame, right: DataFrame, on, how: str = "inner") -> DataFrame:
+    """A join of two sides that both grow with the ratings.
+
+    Stored ids and places take little room in their files and many times more in
+    memory, so Spark would take such a table for a small one and gather it on the driver.
+    """
+    return left.join(right.hint("merge"), on, how)
+
+
 def best_unseen(lists: DataFrame, reviewers: DataFrame, seen: DataFrame, k: int) -> DataFrame:
     """The first ``k`` sites of each reviewer's list that they haven't seen.
 
@@ -46,9 +55,9 @@ def best_unseen(lists: DataFrame, reviewers: DataFrame, seen: DataFrame, k: int)
     known = seen.groupBy("user_id").agg(F.count("*").alias("known"))
     most = (known.agg(F.max("known")).first()[0] or 0) + k
     ranked = _keep(lists.withColumn("place", F.row_number().over(Window.partitionBy("taste").orderBy(*order))).where(F.col("place") <= most), "taste_lists")
-    places = (reviewers.join(known, "user_id", "left")
+    places = (_joined(reviewers, known, "user_id", "left")
               .select("user_id", "taste", F.explode(F.sequence(F.lit(1), (F.coalesce("known", F.lit(0)) + k).cast("int"))).alias("place")))
-    unseen = places.join(ranked, ["taste", "place"]).join(seen, ["user_id", "gmap_id"], "left_anti")
+    unseen = _joined(_joined(places, ranked, ["taste", "place"]), seen, ["user_id", "gmap_id"], "left_anti")
     return (unseen.withColumn("rank", F.row_number().over(Window.partitionBy("user_id").orderBy("place"))).where(F.col("rank") <= k)
             .select("user_id", "rank", "gmap_id", "predicted_rating"))
 
@@ -67,7 +76,7 @@ def recommend_for_reviewers(ratings: DataFrame, k: int = 10, tastes: int = TASTE
         return spark.createDataFrame([], "user_id string, rank int, gmap_id string, predicted_rating double")
     users = numbered_rows(ratings.select("user_id").distinct(), "user")
     sites = numbered_rows(ratings.select("gmap_id").distinct(), "site")
-    pairs = _keep(ratings.join(users, "user_id").join(sites, "gmap_id")
+    pairs = _keep(_joined(_joined(ratings, users, "user_id"), sites, "gmap_id")
                  .select(F.col("user").cast("int"), F.col("site").cast("int"), (F.col("rating") - mean).alias("rating")), "numbered_ratings")
     model = ALS(rank=FACTORS, maxIter=ROUNDS, regParam=REGULARISATION, seed=SEED, userCol="user", itemCol="site", ratingCol="rating").fit(pairs)
     # Kept in files, so that a lost executor can't bring back slightly different vectors half-way.
@@ -75,13 +84,13 @@ def recommend_for_reviewers(ratings: DataFrame, k: int = 10, tastes: int = TASTE
     site_factors = _keep(model.itemFactors, "site_factors")
 
     clusters = KMeans(k=tastes, seed=SEED, featuresCol="features", predictionCol="taste").fit(user_factors)
-    reviewers = clusters.transform(user_factors).join(users, F.col("id") == F.col("user")).select("user_id", "taste")
+    reviewers = _joined(clusters.transform(user_factors), users, F.col("id") == F.col("user")).select("user_id", "taste")
     centres = F.array(*[F.struct(F.lit(i).alias("taste"), F.array(*map(F.lit, map(float, centre))).alias("centre"))
                         for i, centre in enumerate(clusters.clusterCenters())])
     scored = site_factors.select("id", "features", F.inline(centres))
     match = sum((F.col("features")[i] * F.col("centre")[i] for i in range(FACTORS)), F.lit(mean))
-    lists = (scored.select("id", "taste", clip(match, LOWEST, HIGHEST).alias("predicted_rating"))
-             .join(sites, F.col("id") == F.col("site")).select("taste", "gmap_id", "predicted_rating"))
+    lists = _joined(scored.select("id", "taste", clip(match, LOWEST, HIGHEST).alias("predicted_rating")), sites,
+                    F.col("id") == F.col("site")).select("taste", "gmap_id", "predicted_rating")
     return best_unseen(lists, reviewers, ratings.select("user_id", "gmap_id"), k)
 
 

@@ -22,6 +22,14 @@ def test_best_unseen_equals_scoring_everyone(spark):
     assert sorted(map(tuple, got.collect())) == sorted(want)
 
 
+def test_tables_that_grow_are_not_gathered_on_the_driver(spark):
+    lists = spark.createDataFrame([(0, "s1", 4.0), (0, "s2", 3.0)], "taste int, gmap_id string, predicted_rating double")
+    reviewers = spark.createDataFrame([("u1", 0)], "user_id string, taste int")
+    best = taste.best_unseen(lists, reviewers, spark.createDataFrame([("u1", "s1")], "user_id string, gmap_id string"), 1)
+    assert [tuple(r) for r in best.collect()] == [("u1", 1, "s2", 3.0)]
+    assert "Broadcast" not in best._jdf.queryExecution().executedPlan().toString()
+
+
 def test_learns_two_tastes(spark):
     rng = random.Random(5)
     rows = [(f"u{u}", f"s{s}", 5 if u % 2 == s % 2 else 1) for u in range(120) for s in rng.sample(range(40), 8)]
