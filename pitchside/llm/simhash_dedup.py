@@ -5,8 +5,8 @@ hashes, so near copies differ in few bits.  Fingerprints within ``max_bits``
 are found by the generalised pigeonhole principle: the bits are dealt into m
 parts with thresholds that add up to max_bits - m + 1, and any close pair is
 within the threshold of at least one part.  Bits that go up and down together
-share a part, and the thresholds are the ones with the least estimated number
-of candidates.  Every candidate is verified on all 64 bits.
+share a part, and the thresholds are the ones with the least work, by how many
+pairs of all fingerprints agree on each part.  Every candidate is verified on all 64 bits.
 
 Documents with equal fingerprints collapse before anything is compared, and a
 bucket reports a spanning set of links instead of all its pairs, so groups of
@@ -15,7 +15,7 @@ thousands of copies stay cheap.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import combinations
 
@@ -32,8 +32,6 @@ from pitchside.sources.tables import read_table
 
 BITS = 64
 HASH_SEED = 42
-# Fingerprints looked at to choose the parts' thresholds; the search itself covers all.
-SAMPLE_ROWS = 20_000
 # Beyond this many fingerprints a bucket looks neighbours up by flipping bits, which is linear in its size.
 FLIP_ROWS = 50_000
 
@@ -119,27 +117,43 @@ def _mask(bits) -> int:
     return sum(1 << int(b) for b in bits)
 
 
+def _signed(value: int) -> int:
+    return value - 2**64 if value >= 2**63 else value
+
+
 def _flips(part: list[int], threshold: int) -> list[int]:
     """The masks that change up to ``threshold`` bits of a part; none for a part that is not probed."""
     return [_mask(c) for k in range(threshold + 1) for c in combinations(part, k)]
 
 
-def allocate_thresholds(parts: list[list[int]], max_bits: int, sample: np.ndarray, share: np.ndarray, count: int) -> tuple[float, list[int]]:
-    """Thresholds from -1 (not probed) up that add up to max_bits - parts + 1, with the least estimated work."""
-    def work(part: list[int], threshold: int) -> float:
+def agreeing_pairs(prints: DataFrame, parts: list[list[int]], count: int) -> np.ndarray:
+    """For each part, the share of the pairs of all ``count`` fingerprints that have equal bits there."""
+    values = F.array(*[F.struct(F.lit(k).alias("part"), F.col("fingerprint").bitwiseAND(F.lit(_signed(_mask(part)))).alias("value"))
+                       for k, part in enumerate(parts)])
+    sizes = prints.select(F.inline(values)).groupBy("part", "value").agg(F.count("*").cast("double").alias("n"))
+    agreeing = np.zeros(len(parts))
+    for part, pairs in sizes.groupBy("part").agg(F.sum(F.col("n") * (F.col("n") - 1))).collect():
+        agreeing[part] = pairs / max(count * (count - 1), 1)
+    return agreeing
+
+
+def allocate_thresholds(parts: list[list[int]], max_bits: int, agreeing: Sequence[float], share: np.ndarray, count: int) -> tuple[float, list[int]]:
+    """Thresholds from -1 (not probed) up that add up to max_bits - parts + 1, with the least estimated work.
+
+    ``agreeing`` has the share of pairs that agree on each part.
+    """
+    def work(part: list[int], threshold: int, seen: float) -> float:
         flips = _flips(part, threshold)
         if not flips:
             return 0.0
-        _, sizes = np.unique(sample & np.uint64(_mask(part)), return_counts=True)
-        seen = float((sizes * (sizes - 1.0)).sum()) / max(len(sample) * (len(sample) - 1), 1)
         chance = float(np.prod(share[part] ** 2 + (1 - share[part]) ** 2))
         return count * len(flips) + len(flips) * max(seen, chance) * count * count / 2
     best = {0: (0.0, [])}
-    for part in parts:
+    for part, seen in zip(parts, agreeing):
         further: dict[int, tuple[float, list[int]]] = {}
         for used, (cost, chosen) in best.items():
             for threshold in range(-1, max_bits - used + 1):
-                option = (cost + work(part, threshold), [*chosen, threshold])
+                option = (cost + work(part, threshold, float(seen)), [*chosen, threshold])
                 key = used + threshold + 1
                 further[key] = min(further.get(key, option), option)
         best = further
@@ -223,18 +237,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
     prints = stored(fingerprints(docs, shingle_words), "fingerprints")
     nodes = stored(prints.where("doc_id IS NOT NULL").groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "nodes")
     share, correlation, count = bit_correlation(nodes)
-    rows = nodes.select("fingerprint").orderBy(F.xxhash64("fingerprint")).limit(SAMPLE_ROWS).collect()
-    sample = np.array([r[0] for r in rows], np.int64).view(np.uint64)
-    options = []
-    for number in range(1, max_bits + 2):
-        parts = correlated_parts(correlation, number)
-        options.append((*allocate_thresholds(parts, max_bits, sample, share, max(count, 1)), parts))
+    dealt = [correlated_parts(correlation, number) for number in range(1, max_bits + 2)]
+    agreeing = iter(agreeing_pairs(nodes, [part for parts in dealt for part in parts], count))
+    options = [(*allocate_thresholds(parts, max_bits, [next(agreeing) for _ in parts], share, max(count, 1)), parts) for parts in dealt]
     _, thresholds, parts = min(options, key=lambda option: option[0])
 
-    signed = lambda value: value - 2**64 if value >= 2**63 else value
     probes = F.array(*[
-        F.struct(F.lit(k).alias("part"), F.col("fingerprint").bitwiseAND(F.lit(signed(_mask(part))))
-                 .bitwiseXOR(F.lit(signed(flip))).alias("value"))
+        F.struct(F.lit(k).alias("part"), F.col("fingerprint").bitwiseAND(F.lit(_signed(_mask(part))))
+                 .bitwiseXOR(F.lit(_signed(flip))).alias("value"))
         for k, (part, threshold) in enumerate(zip(parts, thresholds)) for flip in _flips(part, threshold)])
     buckets = (nodes.select("fingerprint", "node", F.explode(probes).alias("probe"))
                .groupBy("probe").agg(F.collect_list(F.struct("fingerprint", "node")).alias("members"))

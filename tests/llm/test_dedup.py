@@ -101,6 +101,13 @@ def test_thresholds_find_every_close_pair_for_any_parts():
             assert any(len(flipped & set(part)) <= t for part, t in zip(parts, thresholds))
 
 
+def test_agreeing_pairs_are_counted_over_all_fingerprints(spark):
+    # More fingerprints than a sample would hold; two of them agree on the high bits, all on the low ones.
+    prints = spark.range(1, 30_001).select(F.shiftleft("id", 20).alias("fingerprint")).union(spark.createDataFrame([((7 << 20) + 1,)], "f long"))
+    got = simhash_dedup.agreeing_pairs(prints, [list(range(20, 64)), list(range(1, 20))], 30_001)
+    assert got.tolist() == pytest.approx([2 / (30_001 * 30_000), 1.0], rel=1e-12)
+
+
 def test_large_groups_are_looked_up_by_flipping_bits(monkeypatch):
     rng = np.random.default_rng(2)
     base = rng.integers(0, 2**63, 5, dtype=np.uint64)
