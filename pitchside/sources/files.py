@@ -81,14 +81,51 @@ def reject_counts(rejects: DataFrame) -> DataFrame:
     return rejects.groupBy("source_file").agg(F.count(F.lit(1)).alias("rejected"))
 
 
+def _balanced(depth: int) -> str:
+    """A regular expression for a JSON object or array with up to ``depth`` levels inside."""
+    inner = f"|{_balanced(depth - 1)}" if depth else ""
+    return r'[\[{](?:[^\[\]{}"]++|"(?:[^"\\]++|\\.)*+"' + inner + r")*+[\]}]"
+
+
+# A line with one whole record and nothing else but the comma after it.
+RECORD_LINE = rf"^\s*+(?=\{{){_balanced(12)}\s*+,?+\s*+$"
+
+
+def _documents_read_whole(spark: SparkSession, path: str) -> list[str]:
+    """The documents that are not laid out as a bracket, one record on each line, and a bracket."""
+    line, record = F.trim(F.regexp_replace("value", r"\s+$", "")), F.col("value").rlike(RECORD_LINE)
+    kind = (F.when(record, F.when(F.endswith(line, F.lit(",")), ",").otherwise("last"))
+            .when(line.isin("[", "]"), line).when(line == "", "blank").otherwise("other"))
+    counts = (spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), kind.alias("kind"))
+              .groupBy("file").agg(*[F.count_if(F.col("kind") == k).alias(k) for k in ("[", "last", "]", "other")]))
+    by_line = (F.col("[") == 1) & (F.col("last") == 1) & (F.col("]") == 1) & (F.col("other") == 0)
+    return [r["file"] for r in counts.where(~by_line).select("file").collect()]
+
+
 def read_json_documents(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Whole-file JSON documents (each an array of records, possibly over many lines).
 
     A string field keeps the exact text of a bare JSON number, so 21-digit
-    ids are never rounded.  Each file is parsed by one task (the format is not
-    splittable), so producers should write many moderate files.
+    ids are never rounded.  Documents with one record on each line are split
+    across tasks, however large they are; a first pass over the lines finds
+    them.  One task parses a document of any other layout and holds it in
+    memory, so producers should write those as many moderate files.  A
+    malformed record fails the job.
     """
-    return spark.read.schema(schema).option("multiLine", "true").option("mode", "FAILFAST").json(path)
+    whole = _documents_read_whole(spark, path)
+    file, bad = F.col("_metadata.file_path"), F.col(CORRUPT_COLUMN)
+    # The message names every field, so all are parsed and checked even where a query needs none of them.
+    error = F.concat(F.lit("malformed JSON record: "), bad, F.lit(" read as "), F.to_json(F.struct(*schema.fieldNames())))
+    lines = (spark.read.schema(T.StructType([*schema.fields, T.StructField(CORRUPT_COLUMN, T.StringType())]))
+             .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT_COLUMN).json(path))
+    if whole:
+        lines = lines.where(~file.isin(whole))
+    rows = lines.where(F.when(bad.isNull(), True).when(F.regexp_replace(bad, r"\s", "").isin("[", "]"), False)
+                       .otherwise(F.raise_error(error).cast("boolean"))).drop(CORRUPT_COLUMN)
+    if whole:
+        documents = spark.read.schema(schema).option("multiLine", "true").option("mode", "FAILFAST").json(path)
+        rows = rows.unionByName(documents.where(file.isin(whole)))
+    return rows
 
 
 def read_csv(spark: SparkSession, path, schema: T.StructType) -> DataFrame:

@@ -74,6 +74,33 @@ def test_long_numeric_ids_stay_exact_in_json_documents(spark):
     assert sorted(r["user_id"] for r in got) == ["123456789012345678901", "2"]
 
 
+def test_json_documents_with_a_record_on_each_line_are_split_across_tasks(spark):
+    path, schema = fresh_dir(spark, "docs"), "id string, n long, tags array<struct<name:string>>"
+    schema = T.StructType.fromDDL(schema)
+    record = '{"id": 1.%d0, "n": %d, "tags": [{"name": "}, {\\"["}, {"name": null}]}'
+    lines = [record % (i, i) for i in range(90_000)]
+    storage.write_text(spark, f"{path}/large.json", "[\n" + ",\n".join(lines) + "\n]\n")
+    got = files.read_json_documents(spark, path, schema)
+    assert got.rdd.getNumPartitions() > 1
+    assert got.count() == 90_000 and got.select("id").distinct().count() == 90_000
+    # Other layouts: several records on a line, a record over several lines, none, and a single line.
+    for name, text in {"pairs": "[\n" + lines[0] + "," + lines[1] + ",\n" + lines[2] + "\n]", "spread": '[\n{\n"id": 7,\n"n": 5\n}\n]',
+                       "none": "[\n]\n", "single": f"[{lines[3]},{lines[4]}]"}.items():
+        storage.write_text(spark, f"{path}/{name}.json", text)
+    got = files.read_json_documents(spark, path, schema)
+    assert got.count() == 90_006
+    assert [r["id"] for r in got.where("n = 3").collect()] == ["1.30", "1.30"]
+    assert got.where("n = 3").first()["tags"][0]["name"] == '}, {"['
+
+
+@pytest.mark.parametrize("text", ['[\n{"n": 1},\n{"n": 2},\n', '[\n{"n": 1},\n{"n": "x"}\n]\n', '[\n{"n": 1},\n{"n" 2}\n]\n'])
+def test_malformed_json_documents_fail(spark, text):
+    path = fresh_dir(spark, "docs")
+    storage.write_text(spark, f"{path}/a.json", text)
+    with pytest.raises(Exception, match="(?i)malformed"):
+        files.read_json_documents(spark, path, T.StructType.fromDDL("n long")).collect()
+
+
 def test_jdbc_replace_append_and_range_read(spark, df):
     # An in-memory embedded database that only this test process can see.
     url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
