@@ -41,10 +41,23 @@ def test_pair_probabilities_add_up_to_one(spark):
     model = perplexity.train_pair_model(samples.frame(spark, ROWS), word_share=1e-3, pair_share=1e-4)
     size = len(model.rest)
     assert size > 50 and len(model.pairs) > 50
-    total = model.rest * model.single.sum() + np.bincount(model.pairs // size, model.weights, size)
+    others = model.others.toPandas()
+    total = (model.rest * model.single.sum() + np.bincount(model.pairs // size, model.weights, size)
+             + np.bincount(others["pair"] // size, others["weight"], size))
+    # A word that nothing follows leaves everything to the next word's own probability.
     assert total == pytest.approx(np.ones(size), abs=1e-6)
 
 
+def test_rare_pairs_count_as_much_as_frequent_ones(spark):
+    docs = samples.frame(spark, ROWS)
+    found = []
+    for share in (0, 1e-3, 1.1):
+        model = perplexity.train_pair_model(docs, word_share=1e-3, pair_share=share)
+        found.append(sorted((r["doc_id"], r["n_words"], r["log_perplexity"]) for r in perplexity.judge_quality(docs, model).collect()))
+        assert (len(model.pairs) > 0, model.others.count() > 0) == (share < 1, share > 0)
+    assert np.array(found[1]) == pytest.approx(np.array(found[0])) and np.array(found[2]) == pytest.approx(np.array(found[0]))
+
+
 def test_a_small_language_has_its_own_words_and_pairs(spark):
     rows = [(i, " ".join(f"en{k}" for k in range(50)), "en", "x", 1) for i in range(200)]
     rows += [(1000 + i, " ".join(f"{lang or 'none'}{k}" for k in range(50)), lang, "x", 1) for i in range(2) for lang in ("fr", None)]
