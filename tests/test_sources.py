@@ -93,6 +93,7 @@ def test_json_documents_with_a_record_on_each_line_are_split_across_tasks(spark)
     assert got.where("n = 3").first()["tags"][0]["name"] == '}, {"['
 
 
+# Documents broken on purpose, made up for this test: cut off, with a value of the wrong type, and without a colon.
 @pytest.mark.parametrize("text", ['[\n{"n": 1},\n{"n": 2},\n', '[\n{"n": 1},\n{"n": "x"}\n]\n', '[\n{"n": 1},\n{"n" 2}\n]\n'])
 def test_malformed_json_documents_fail(spark, text):
     path = fresh_dir(spark, "docs")
