top_cooccurrences: pair words within each document's row

Symptom: Counting word pairs moved every document's terms over the network several times: 271 MB of shuffle written and 369 MB read for 0.06 GB of reviews.
Evidence: The terms were shuffled by word to attach each word's upper limit, then again by document to join a document with itself; 81 and 87 MB of the 271 MB. The word totals were computed three times.
Fix: Pairs are made from the term array of each row. Upper limits are kept for 131,072 hashed groups of words, a table small enough to broadcast for any vocabulary, and word totals are computed once. All pairs that can reach the top are still counted exactly.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1807 -> 1345 s, shuffle 2.29 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 45 -> 58 s, peak JVM execution memory of a task 705 -> 151 MB; at 6 GB of input CPU 9102 -> 6754 s, shuffle 13.72 -> 5.31 GB, spill 0.00 -> 0.00 GB, read 3.17 -> 3.17 GB, longest task 33 -> 50 s, peak JVM execution memory of a task 571 -> 235 MB; with hot keys, at 1 GB of input CPU 1804 -> 1357 s, shuffle 2.27 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 45 -> 62 s, peak JVM execution memory of a task 705 -> 151 MB.

@@ -20,6 +20,8 @@ from pitchside.functions.text import adjacent_pairs, term_counts
 from pitchside.session import collect_bounded, work_dir
 
 STOP_WORD_ROWS = 100_000
+# Groups of words that share an upper limit on their weight when co-occurrences are pruned.
+WORD_GROUPS = 1 << 17
 
 
 def stop_word_list(stop_words: DataFrame, column: str = "word") -> list[str]:
@@ -76,9 +78,22 @@ def document_term_counts(docs: DataFrame, tokens: Column, keep: list[str]) -> Da
     return counted.select(*keep, F.inline_outer("terms")).where(F.col("term").isNotNull())
 
 
-def _weighted_pairs(terms: DataFrame, keep: Column) -> DataFrame:
-    """Σ tf(a)·tf(b) of the word pairs within a document that pass ``keep`` (on columns a.* and b.*)."""
-    return (terms.alias("a").join(terms.alias("b"), (F.col("a.doc") == F.col("b.doc")) & (F.col("a.term") < F.col("b.term")) & keep)
+def _word_group(term: Column) -> Column:
+    return F.pmod(F.xxhash64(term), F.lit(WORD_GROUPS))
+
+
+def _weighted_pairs(docs: DataFrame, limits: DataFrame, least: float) -> DataFrame:
+    """Σ tf(a)·tf(b) of the word pairs within a document whose groups' limits multiply to ``least`` or more.
+
+    Pairs are made inside each document's row; words of groups without a limit take no part.
+    """
+    def limit(x: str) -> DataFrame:
+        return F.broadcast(limits.select(F.col("word_group").alias(f"group_{x}"), F.col("s").alias(f"s_{x}")))
+
+    return (docs.select("terms", F.explode_outer("terms").alias("a"))
+            .join(limit("a"), _word_group(F.col("a.term")) == F.col("group_a"))
+            .select("a", "s_a", F.explode_outer("terms").alias("b")).where(F.col("a.term") < F.col("b.term"))
+            .join(limit("b"), (_word_group(F.col("b.term")) == F.col("group_b")) & (F.col("s_a") * F.col("s_b") >= least))
             .groupBy(F.col("a.term").alias("word_a"), F.col("b.term").alias("word_b"))
             .agg(F.sum(F.col("a.tf") * F.col("b.tf")).cast("bigint").alias("weight")))
 
@@ -90,24 +105,27 @@ def top_cooccurrences(docs: DataFrame, terms_col: str = "terms", k: int = 5, see
     Let S(w) = Σ tf(w)² over documents. By Cauchy–Schwarz a pair's weight is
     at most sqrt(S(a)·S(b)).  The exact weights among the ``seed_words``
     words of largest S give a lower bound T on the k-th best weight; every
-    pair of the true top k then has S(a)·S(b) ≥ T², so only words with
-    S(w)·max S ≥ T² take part, and only pairs with S(a)·S(b) ≥ T² are
-    emitted, as rows of a join within each document.  The whole vocabulary is
-    considered; nothing is capped.
+    pair of the true top k then has S(a)·S(b) ≥ T².  Words are hashed into
+    ``WORD_GROUPS`` groups, and the largest S of a group stands for each of
+    its words: a few more pairs are counted than needed, none is missed, and
+    the table of limits stays small enough to broadcast for any vocabulary.
+    Documents are therefore never shuffled, only the partly summed pairs.
+    The whole vocabulary is considered; nothing is capped.
     """
-    # The terms feed four passes; a reliable checkpoint computes them once and fixes the document numbers.
+    # The terms feed three passes; a reliable checkpoint computes them once.
     work_dir(docs.sparkSession)
-    terms = (docs.select(F.monotonically_increasing_id().alias("doc"), F.col(terms_col).alias("terms"))
-             .select("doc", F.inline_outer("terms")).where(F.col("term").isNotNull()).checkpoint())
-    sq = terms.groupBy("term").agg(F.sum(F.col("tf").cast("double") * F.col("tf")).alias("s"))
-    seeds = sq.orderBy(F.col("s").desc(), F.col("term").asc()).limit(seed_words)
-    largest = seeds.agg(F.max("s")).first()[0]
-    if largest is None:
+    docs = docs.select(F.col(terms_col).alias("terms")).checkpoint()
+    squares = (docs.select(F.explode_outer("terms").alias("a")).select("a.term", "a.tf").where(F.col("term").isNotNull())
+               .groupBy("term").agg(F.sum(F.col("tf").cast("double") * F.col("tf")).alias("s")).checkpoint())
+    seeds = squares.orderBy(F.col("s").desc(), F.col("term").asc()).limit(seed_words).collect()
+    if not seeds or seeds[0]["s"] is None:
         return docs.sparkSession.createDataFrame([], "rank int, word_a string, word_b string, weight bigint")
-    seed_top = _weighted_pairs(terms.join(F.broadcast(seeds), "term"), F.lit(True)).orderBy(F.col("weight").desc()).limit(k).collect()
+    limits = squares.groupBy(_word_group(F.col("term")).alias("word_group")).agg(F.max("s").alias("s"))
+    heaviest = [r["term"] for r in seeds]
+    seed_docs = docs.select(F.filter("terms", lambda t: t["term"].isin(heaviest)).alias("terms"))
+    seed_top = _weighted_pairs(seed_docs, limits, 0.0).orderBy(F.col("weight").desc()).limit(k).collect()
     # A little below the bound, so that rounding never excludes a pair that reaches it.
     bound = float(seed_top[-1]["weight"]) ** 2 * (1 - 1e-9) if len(seed_top) >= k else 0.0
-    survivors = sq.where(F.col("s") * largest >= bound)
-    pairs = _weighted_pairs(terms.join(survivors, "term"), F.col("a.s") * F.col("b.s") >= bound)
+    pairs = _weighted_pairs(docs, limits.where(F.col("s") * seeds[0]["s"] >= bound), bound)
     return ranked_top(pairs, k, [F.col("weight").desc(), F.col("word_a").asc(), F.col("word_b").asc()]) \
         .select("rank", "word_a", "word_b", "weight")

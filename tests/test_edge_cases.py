@@ -309,6 +309,23 @@ def test_cooccurrence_weights_may_be_larger_than_any_integer_product(spark):
     assert [tuple(r) for r in top] == [(1, "x", "y", big * big), (2, "x", "z", big + 6)]
 
 
+def test_cooccurrence_shuffles_summed_pairs_but_no_documents(spark):
+    docs = spark.createDataFrame([([("x", 1), ("y", 2)],), ([("y", 1), ("z", 3)],)], "terms array<struct<term: string, tf: bigint>>")
+    plan = text.top_cooccurrences(docs, k=2)._jdf.queryExecution().executedPlan().toString()
+    assert "partial_sum" in plan and "SortMergeJoin" not in plan
+
+
+@pytest.mark.parametrize("groups", [1, 2, 1 << 17])
+def test_cooccurrence_of_odd_rows_and_of_words_that_share_a_limit(spark, monkeypatch, groups):
+    monkeypatch.setattr(text, "WORD_GROUPS", groups)
+    docs = spark.createDataFrame([([("y", 1), ("x", 2), ("x", 1), None, (None, 9)],), ([("z", 4), ("x", 1)],), ([("w", 1)],),
+                                  ([],), (None,), ([("z", 1), ("y", 1)],), ([("z", 1), ("y", 1)],)],
+                                 "terms array<struct<term: string, tf: bigint>>")
+    for k, seeds in ((1, 2), (2, 3), (5, 30)):
+        top = text.top_cooccurrences(docs, k=k, seed_words=seeds).collect()
+        assert [tuple(r) for r in top] == [(1, "x", "z", 4), (2, "x", "y", 3), (3, "y", "z", 2)][:k]
+
+
 def test_lexicon_scores_are_the_same_inlined_and_joined(spark, monkeypatch):
     docs = spark.createDataFrame([("not good good bad",), ("good",), ("never",), ("",), (None,)], "text string")
     lexicon = spark.createDataFrame([("good", 0.5), ("bad", -0.25)], "term string, polarity double")
