incremental_checkins: read each check-in time with one pattern match

Symptom: Cleaning check-ins used 1,066 seconds of JVM CPU a GB, most of it not in storing or moving data.
Evidence: A CPU profile showed the tasks that split check-in lists busy with regular expressions. Each time text was matched once to test its form and again for each of its six fields, then the fields were turned into numbers and a decimal.
Fix: The form is matched once, and the text that has it is cast to a timestamp without time zone. Impossible times and all other forms still give null, in any session time zone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 658 -> 616 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 1448 -> 1125 s, shuffle 0.89 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 1.33 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 69 -> 69 MB; with hot keys, at 1 GB of input CPU 668 -> 594 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -6,16 +6,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # YYYY-MM-DD HH:MM:SS, the whole text.
-WALL_TIME = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+WALL_TIME = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 
 
 def parse_wall_time(text) -> Column:
     """``YYYY-MM-DD HH:MM:SS`` text to a timestamp without time zone; any other form or an impossible time gives null.
 
-    Built from the six fields, so no zone (and no daylight-saving gap) can move the clock time.
+    The form is checked first, since a cast takes others too. The cast to a type without time zone reads the fields as
+    they stand, so no zone (and no daylight-saving gap) can move the clock time.
     """
     t = F.col(text) if isinstance(text, str) else text
-    part = [F.regexp_extract(t, WALL_TIME, i).cast("int") for i in range(1, 7)]
-    made = F.try_make_timestamp_ntz(part[0], part[1], part[2], part[3], part[4], part[5].cast("decimal(8,6)"))
-    # A second of 60 would roll over into the next minute.
-    return F.when(t.rlike(WALL_TIME) & (part[5] < 60), made)
+    # Only the 19 characters of the form are cast: the pattern also lets a final line break pass.
+    return F.when(t.rlike(WALL_TIME), F.substring(t, 1, 19).try_cast("timestamp_ntz"))

@@ -301,6 +301,19 @@ def test_a_sixtieth_second_is_no_time(spark):
     assert [r[0] is None for r in texts.select(parse_wall_time("t")).collect()] == [True, False]
 
 
+def test_wall_times_are_read_by_one_pattern_and_odd_texts_give_null(spark):
+    from datetime import datetime
+    from pitchside.functions.time import parse_wall_time
+    good = datetime(2020, 2, 29, 4, 5, 6)
+    texts = {"2020-02-29 04:05:06": good, "2020-02-29 04:05:06\n": good, "2021-02-29 04:05:06": None, "2020-02-29T04:05:06": None,
+             " 2020-02-29 04:05:06": None, "2020-02-29": None, "2020-02-29 04:05:06Z": None, "2020-2-29 4:5:6": None,
+             "2020-02-29 24:00:00": None, "": None, None: None}
+    df = spark.createDataFrame([(t,) for t in texts], "t string").select("t", parse_wall_time("t").alias("ts"))
+    assert {r["t"]: r["ts"] for r in df.collect()} == texts
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE") == 1 and "regexp_extract" not in plan
+
+
 def test_cooccurrence_weights_may_be_larger_than_any_integer_product(spark):
     big = 70_000
     docs = spark.createDataFrame([([("x", big), ("y", big), ("z", 1)],), ([("x", 2), ("z", 3)],), (None,)],
