incremental_checkins: don't count the rows of the stream's state

Symptom: Recognising repeated check-ins took most of the CPU left in the job, and more with each run as the state grew.
Evidence: A CPU profile showed the state store looking up every key once more on each write, also when it replays earlier writes after a restart, only to keep a total of its rows for progress reports.
Fix: Streams whose state the library puts on disk no longer keep that total. Their progress reports show no number of state rows; results, checkpoints and restarts are as before, also for streams begun with the count.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 658 -> 616 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 1448 -> 1125 s, shuffle 0.89 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 1.33 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 69 -> 69 MB; with hot keys, at 1 GB of input CPU 668 -> 594 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -45,11 +45,14 @@ def keep_stream_state_on_disk(spark: SparkSession) -> None:
     """Let new streams hold their state in RocksDB on the executors' disks instead of their memory.
 
     A provider that the session already names stays, and a resumed stream goes on with the one it began with.
+    The store doesn't count its rows, which would take a second lookup for every write, so a stream's progress
+    reports no total of state rows.
     """
     key = "spark.sql.streaming.stateStore.providerClass"
     if spark.conf.get(key).endswith("HDFSBackedStateStoreProvider"):
         spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
         spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", "false")
 
 
 def work_dir(spark: SparkSession) -> str:

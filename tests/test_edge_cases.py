@@ -314,6 +314,29 @@ def test_wall_times_are_read_by_one_pattern_and_odd_texts_give_null(spark):
     assert plan.count("RLIKE") == 1 and "regexp_extract" not in plan
 
 
+def test_checkin_stream_counts_no_state_rows_and_resumes_state_that_did(spark, tmp_path):
+    from pitchside.streaming import checkins
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    counting = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
+    before = {k: spark.conf.get(k, None) for k in (provider, counting)}
+    keys = spark.createDataFrame([("a",), ("b",)], "business_id string")
+    first, second = "2020-01-01 00:00:00", "2020-01-02 00:00:00"
+    arriving = [[("a", first), ("c", first)], [("a", f"{first}, {second}"), (None, first)], [("b", second), ("a", second), ("b", None)]]
+    try:
+        spark.conf.unset(provider)
+        checkins.keep_stream_state_on_disk(spark)
+        assert spark.conf.get(counting) == "false"
+        for counts, rows in zip(("true", "false", "true"), arriving):
+            spark.conf.set(counting, counts)
+            spark.createDataFrame(rows, checkins.CHECKIN_SCHEMA).coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
+            checkins.run_incremental_checkins(spark, f"{tmp_path}/in", keys, f"{tmp_path}/checkpoint", f"{tmp_path}/out")
+        got = sorted((r[0], str(r[1])) for r in checkins.read_checkins(spark, f"{tmp_path}/out").collect())
+        assert got == [("a", first), ("a", second), ("b", second)]
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
 def test_cooccurrence_weights_may_be_larger_than_any_integer_product(spark):
     big = 70_000
     docs = spark.createDataFrame([([("x", big), ("y", big), ("z", 1)],), ([("x", 2), ("z", 3)],), (None,)],
